@@ -131,10 +131,15 @@ class Ledger:
             delete_path(self.spark, path)
         self._staged = []
 
+    def checkpoint_path(self, stream: str) -> str:
+        """Where a stream that writes this ledger keeps its progress."""
+        return f"{self.root}/_checkpoints/{stream}"
+
     def reset(self) -> None:
-        """Empty the data tables; the two lookup seeds are kept."""
+        """Empty the data tables and discard stream progress; the two lookup seeds are kept."""
         for name in DATA_TABLES:
             self._write(name, self._empty(name), "overwrite")
+        delete_path(self.spark, f"{self.root}/_checkpoints")
 
     def counts(self, names: list[str] | None = None) -> DataFrame:
         """Row counts of the given tables (all by default), one row per table."""

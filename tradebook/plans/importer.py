@@ -10,6 +10,7 @@ each write anti-joined against what is stored so that any rerun is harmless.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -100,12 +101,15 @@ def _n(obs: Observation) -> int:
 
 
 def import_exports(ledger: Ledger, lines: DataFrame, files: DataFrame, as_of: dt.datetime,
-                   bars: DataFrame | None = None, glob: str = DEFAULT_GLOB) -> dict[str, int]:
+                   bars: DataFrame | None = None, glob: str = DEFAULT_GLOB,
+                   progress: Callable[[str, int], None] | None = None) -> dict[str, int]:
     """Import every matching file not yet in the import log; returns the stage counts.
 
     Order of writes: rejects, raw archive, transactions, annotations, prices, import log (last,
-    so a file is only marked done once everything else is stored), run counts.
+    so a file is only marked done once everything else is stored), run counts. `progress`, if
+    given, is called with each stage's name and count right after its write.
     """
+    report = progress or (lambda stage, n: None)
     spark = ledger.spark
     clock = _clock(as_of)
     logged = ledger.table("import_log").select("file_path")
@@ -124,6 +128,7 @@ def import_exports(ledger: Ledger, lines: DataFrame, files: DataFrame, as_of: dt
                            clock.alias("rejected_at")))
     rej, rej_obs = _counted(new_rejects, "rejected")
     ledger.append("rejects", rej)
+    report("rejected", _n(rej_obs))
 
     valid = valid_records(staged).withColumn(
         "trade_month", trade_month(parse_trade_time(F.col("Date"))))
@@ -133,6 +138,7 @@ def import_exports(ledger: Ledger, lines: DataFrame, files: DataFrame, as_of: dt
     raw_new = unseen_rows(raw_first, _in_months(ledger.table("raw_archive"), months), RAW_KEY)
     raw, raw_obs = _counted(raw_new, "archived")
     ledger.append("raw_archive", raw)
+    report("archived", _n(raw_obs))
 
     typed = normalize_transactions(valid)
     txn_first = with_transaction_ids(first_file_rows(typed, TYPED_KEY))
@@ -140,9 +146,12 @@ def import_exports(ledger: Ledger, lines: DataFrame, files: DataFrame, as_of: dt
                           TYPED_KEY)
     txn, txn_obs = _counted(txn_new, "added")
     ledger.append("transactions", txn)
+    report("added", _n(txn_obs))
 
     seeded = seed_annotations(ledger, as_of, months)
+    report("seeded", seeded)
     priced = enrich_prices(ledger, bars, months) if bars is not None else 0
+    report("priced", priced)
 
     listing = file_listing(batch_lines)
     log_rows = (new_files.join(listing, "file_path", "inner")
@@ -150,6 +159,7 @@ def import_exports(ledger: Ledger, lines: DataFrame, files: DataFrame, as_of: dt
                         clock.alias("imported_at")))
     log_rows, files_obs = _counted(log_rows, "files")
     ledger.append("import_log", log_rows)
+    report("files", _n(files_obs))
     ledger.drop_staged()
 
     counts = {
