@@ -51,7 +51,8 @@ def validated_records(lines: DataFrame, files: DataFrame, as_of: dt.datetime,
     return stamp_import(validate_export(parse_records(arrived)), as_of)
 
 
-IS_VALID = F.col("reason").isNull()
+def _is_valid():
+    return F.col("reason").isNull()
 
 
 def typed_records(validated: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def imported_transactions(lines: DataFrame, files: DataFrame, as_of: dt.datetime
     Columns: id, occurrence, trade_month, received_at, the import columns and the typed fields.
     """
     typed = typed_records(validated_records(lines, files, as_of, glob))
-    firsts = first_file_rows(typed, TYPED_KEY, valid=IS_VALID).drop("reason")
+    firsts = first_file_rows(typed, TYPED_KEY, valid=_is_valid()).drop("reason")
     return with_transaction_ids(firsts)
 
 
@@ -75,7 +76,7 @@ def archived_records(lines: DataFrame, files: DataFrame, as_of: dt.datetime,
                      glob: str = DEFAULT_GLOB) -> DataFrame:
     """Every record an empty raw archive takes: the first file's copies of each raw text."""
     validated = validated_records(lines, files, as_of, glob)
-    return first_file_rows(validated, RAW_KEY, valid=IS_VALID).drop("occurrence", "reason")
+    return first_file_rows(validated, RAW_KEY, valid=_is_valid()).drop("occurrence", "reason")
 
 
 def _months(df: DataFrame) -> list:
