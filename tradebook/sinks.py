@@ -1,8 +1,8 @@
 """Outputs for people: the journal as CSV, one folder per account.
 
 Values round-trip exactly: fields are quoted RFC-4180 style (a quote inside is doubled), line
-breaks inside values are kept by quoting, NULL is written as nothing and the empty string as
-`""`, and the reader uses the same settings with a fixed schema.
+breaks inside values are kept by quoting, NULL is written as `\\N` and the empty string as `""`
+(a spreadsheet shows both as text), and the reader uses the same settings with a fixed schema.
 """
 
 from __future__ import annotations
@@ -24,9 +24,10 @@ _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "dateFormat": "yyyy-MM-dd",
 }
@@ -40,12 +41,12 @@ def write_journal_csv(journal: DataFrame, folder: str) -> None:
     """
     cols = [f.name for f in JOURNAL_CSV.fields]
     (journal.select(*cols).sortWithinPartitions("AccountID").write.mode("overwrite")
-     .partitionBy("AccountID").options(**_CSV_OPTIONS).option("quoteAll", "false").csv(folder))
+     .partitionBy("AccountID").options(**_CSV_OPTIONS).option("emptyValue", '""').csv(folder))
 
 
 def read_journal_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder written by `write_journal_csv` back with its types."""
-    df = (spark.read.schema(JOURNAL_CSV).options(**_CSV_OPTIONS).option("multiLine", "true")
-          .csv(folder))
+    df = (spark.read.schema(JOURNAL_CSV).options(**_CSV_OPTIONS).option("emptyValue", "")
+          .option("multiLine", "true").csv(folder))
     return df.select("AccountID", "source_file", "line_no",
                      *[c for c in schemas.JOURNAL_COLUMNS if c != "AccountID"])
