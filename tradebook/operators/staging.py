@@ -27,7 +27,9 @@ from tradebook.functions import (
     root_symbol,
 )
 from tradebook.functions.parse import NUMERIC_TEXT
+from tradebook.sources.exports import spread
 from tradebook.schemas import (
+    DEFAULT_GLOB,
     EXPORT_HEADER,
     FIELD_WIDTHS,
     FIELDS,
@@ -35,7 +37,6 @@ from tradebook.schemas import (
     REQUIRED_FIELDS,
 )
 
-DEFAULT_GLOB = "*_transactions*.csv"
 
 # Rejection reasons, in the order the rules are checked.
 REASONS = ["field_count", "too_long", "required_null", "bad_date", "overflow"]
@@ -67,7 +68,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
     `_vals`, the array of all field values. Missing fields are NULL and fields after the
     sixteenth are dropped.
     """
-    records = (lines.filter(F.col("line_no") > 1)
+    records = (spread(lines.filter(F.col("line_no") > 1), "file_path", "line_no")
                .withColumnRenamed("file_path", "source_file")
                .withColumn("_vals", F.transform(csv_raw_fields(F.col("line")), csv_field_value)))
     extra = [c for c in records.columns if c not in ("source_file", "line_no", "line", "_vals")]

@@ -35,7 +35,7 @@ from tradebook.operators.staging import (
     validate_export,
 )
 from tradebook.functions import parse_trade_time
-from tradebook.sources.exports import file_listing, lines_with_arrival
+from tradebook.sources.exports import file_listing, lines_with_arrival, spread
 
 STAGES = ["files", "staged", "rejected", "archived", "added", "duplicates", "seeded", "priced"]
 
@@ -47,7 +47,8 @@ def _clock(as_of: dt.datetime) -> Column:
 def validated_records(lines: DataFrame, files: DataFrame, as_of: dt.datetime,
                       glob: str = DEFAULT_GLOB) -> DataFrame:
     """Records of matching files, stamped, with `received_at` and `reason` (NULL if valid)."""
-    arrived = lines_with_arrival(matching_files(lines, glob), files)
+    arrived = lines_with_arrival(spread(matching_files(lines, glob), "file_path", "line_no"),
+                                 files)
     return stamp_import(validate_export(parse_records(arrived)), as_of)
 
 

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+# File-name pattern of transaction exports; a processed file renamed `..._imported-YYYYMMDD`
+# no longer matches.
+DEFAULT_GLOB = "*_transactions*.csv"
+
 # The sixteen fields of a transaction export, in file order, as they appear in the header line.
 EXPORT_HEADER = [
     "Date", "Type", "Action", "Symbol", "Instrument Type", "Description", "Value", "Quantity",

@@ -10,7 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradebook.operators.staging import DEFAULT_GLOB
+from tradebook.schemas import DEFAULT_GLOB
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan gives fewer splits than cores.
+
+    A table stored as a few large row groups scans in a few tasks, which would leave the CSV
+    parsing on a few cores. Hashing on a key that is unique per row (here file and line) spreads
+    evenly even when one file holds most rows. Inputs already split wider are left alone, so a
+    large input pays no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
 
 
 def lines_with_arrival(lines: DataFrame, files: DataFrame) -> DataFrame:
