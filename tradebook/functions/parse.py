@@ -1,4 +1,4 @@
-"""Typed readings of export fields, with the source system's lenient rules.
+"""Typed readings of export fields, with the ledger's lenient rules.
 
 Each function maps a text Column to a typed Column with built-in expressions only. Nothing here
 throws on bad input, so the functions are safe under ANSI mode.
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The numeric prefix the source system's lenient cast takes: optional spaces, an optional sign,
+# The numeric prefix a lenient amount reading takes: optional spaces, an optional sign,
 # digits with an optional point and digits (or a point and digits), then an optional exponent.
 _NUMERIC_PREFIX = r"^ *([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)"
 
