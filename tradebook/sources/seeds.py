@@ -24,5 +24,5 @@ def read_strategies_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def normalize_line_breaks(df: DataFrame) -> DataFrame:
-    """Store every line break inside a value (CRLF, or a lone CR) as LF."""
-    return df.select(*[F.regexp_replace(F.col(c), r"\r\n?", "\n").alias(c) for c in df.columns])
+    """Store every CRLF line break inside a value as LF."""
+    return df.select(*[F.regexp_replace(F.col(c), r"\r\n", "\n").alias(c) for c in df.columns])
