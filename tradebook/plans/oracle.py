@@ -68,6 +68,30 @@ _EDITS = """winners AS (
   WHERE rn = 1)"""
 
 
+_PIVOT = """edited AS (
+  SELECT file_path AS source_file, line_no,
+    bool_or(field = 'status') AS set_status, any_value(new_value) FILTER (WHERE field = 'status') AS status,
+    bool_or(field = 'strategy') AS set_strategy, any_value(new_value) FILTER (WHERE field = 'strategy') AS strategy,
+    bool_or(field = 'notes') AS set_notes, any_value(new_value) FILTER (WHERE field = 'notes') AS notes,
+    any_value(TRY_CAST(new_value AS DECIMAL(38,2))) FILTER (WHERE field = 'IVR') AS IVR,
+    any_value(TRY_CAST(new_value AS DECIMAL(38,2))) FILTER (WHERE field = 'delta') AS delta,
+    any_value(TRY_CAST(new_value AS DECIMAL(38,2))) FILTER (WHERE field = 'theta') AS theta,
+    any_value(TRY_CAST(new_value AS DECIMAL(38,2))) FILTER (WHERE field = 'symOrder') AS symOrder,
+    any_value(TRY_CAST(new_value AS DECIMAL(38,0))) FILTER (WHERE field = 'stratID') AS stratID,
+    bool_or(field = 'rollLink') AS set_rollLink,
+    any_value(CASE lower(regexp_replace(new_value, '^\\s+|\\s+$', '', 'g'))
+                WHEN 'true' THEN true WHEN 'false' THEN false END)
+      FILTER (WHERE field = 'rollLink') AS rollLink
+  FROM winners GROUP BY ALL),
+journal AS (
+  SELECT i.source_file, i.line_no, AccountID, "Date", "Type", "InstrumentType", "Symbol",
+         "Description", "Quantity", "ExpirationDate", "StrikePrice", "Action", "CallPut",
+         e.symOrder, e.IVR, e.delta, e.theta, e.status, e.stratID, e.strategy,
+         CASE WHEN coalesce(e.set_rollLink, false) THEN e.rollLink ELSE false END AS rollLink,
+         e.notes, e.source_file IS NOT NULL AS has_edit
+  FROM imported i LEFT JOIN edited e ON e.source_file = i.source_file AND e.line_no = i.line_no)"""
+
+
 def _price(col: str) -> str:
     return (f"CASE WHEN {col} IS NULL OR isnan({col}) THEN NULL "
             f"ELSE CAST(round_even({col} * 100, 0) / 100 AS DECIMAL(38,2)) END")
@@ -111,6 +135,14 @@ def statements() -> dict[str, str]:
                             f"{_price('high')} AS high, {_price('low')} AS low, "
                             f"{_price('close')} AS close, CAST(trunc(volume) AS BIGINT) AS volume "
                             "FROM bars",
+        "review_queue": with_staging(
+            'SELECT * EXCLUDE (has_edit) FROM journal WHERE status IS NULL',
+            _EDITS + ",\n" + _PIVOT),
+        "apply_journal_edits": with_staging(
+            "SELECT source_file, line_no, IVR, symOrder, delta, theta, stratID, strategy, status, "
+            "rollLink, notes, TIMESTAMP '2025-09-01 00:00:00' AS updateDate "
+            "FROM journal WHERE has_edit",
+            _EDITS + ",\n" + _PIVOT),
         "list_variables": "SELECT row_number() OVER (ORDER BY lower(type), lower(data), "
                           "type COLLATE \"binary\", data COLLATE \"binary\") AS position, type, data "
                           "FROM vocabulary",
