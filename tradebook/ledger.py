@@ -67,17 +67,20 @@ class Ledger:
         return f"{self.root}/{name}"
 
     def create(self) -> "Ledger":
-        """Create every missing table, empty, so that readers always find a schema."""
-        for name in TABLES:
-            if not path_exists(self.spark, self.path(name)):
-                self._write(name, self._empty(name), "overwrite")
+        """Open the ledger. Tables come into being with their first write; until then they read
+        as empty tables with their schema."""
         return self
 
     def _empty(self, name: str) -> DataFrame:
         return self.spark.createDataFrame([], TABLES[name])
 
     def table(self, name: str) -> DataFrame:
-        """Read a table with its fixed schema; partition filters prune folders."""
+        """Read a table with its fixed schema; partition filters prune folders.
+
+        A table not written yet reads as empty.
+        """
+        if not path_exists(self.spark, self.path(name)):
+            return self._empty(name)
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
     def _conform(self, name: str, df: DataFrame) -> DataFrame:
