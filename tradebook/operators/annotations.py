@@ -78,17 +78,15 @@ def seed_rows(transactions: DataFrame, as_of: dt.datetime | Column) -> DataFrame
         for f in ANNOTATIONS.fields])
 
 
-def is_price_candidate(transaction_cols: bool = True) -> Column:
+def is_price_candidate() -> Column:
     """An equity or option trade with a symbol (an empty one qualifies)."""
     return (F.lower(F.col("Type")) == "trade") & F.lower(F.col("InstrumentType")).startswith(
         "equity") & F.col("Symbol").isNotNull()
 
 
 def price_candidates(transactions: DataFrame, annotations: DataFrame) -> DataFrame:
-    """Equity and option trades whose annotation has no close yet (or that have no annotation).
-
-    Keeps every transaction column plus `symClose`.
-    """
+    """Equity and option trades whose annotation has no close yet (or that have no annotation),
+    with every transaction column."""
     a = annotations.select(F.col("convertID"), F.col("symClose"))
     return (transactions.filter(is_price_candidate())
             .join(a, transactions["id"] == a["convertID"], "left")
