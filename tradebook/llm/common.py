@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,6 +58,14 @@ def map_texts(docs: DataFrame, function: Callable[[list[str]], list], result: st
     return rows.mapInArrow(run, schema)
 
 
+def text_slices(batch: pa.RecordBatch, column: int, size: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch where about `size` bytes of text in the given column have passed."""
+    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy()
+    firsts = np.unique(np.cumsum(lengths, dtype=np.int64) // size, return_index=True)[1].tolist()
+    for first, end in zip(firsts, [*firsts[1:], len(batch)]):
+        yield batch.slice(first, end - first)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn: Column,
                     rows_per_class: int) -> list[tuple[str, int]]:
     """A repeatable sample of (text, label) for training on the driver.

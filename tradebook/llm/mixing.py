@@ -20,7 +20,7 @@ MAX_PASSES = 2
 SHARDS = 64
 BLOCKS_PER_SHARD = 32
 #: Documents ordered by one task at a time when a source's stream is laid out.
-ROWS_PER_BUCKET = 20_000
+ROWS_PER_BUCKET = 2_000
 SEED = 17
 
 

@@ -20,6 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from tradebook.llm.common import text_slices
+
 WINDOW = 2048
 SMALLEST = 256
 STEP_TOKENS = 16 * WINDOW
@@ -166,15 +168,6 @@ def step_groups(sizes: list[int], step_tokens: int = STEP_TOKENS) -> list[int]:
     return result
 
 
-def _blocks(batch: pa.RecordBatch):
-    """Ids and texts of a batch in slices of about BLOCK_BYTES of text."""
-    texts = batch.column(1).fill_null("")
-    block = np.cumsum(pc.binary_length(texts).to_numpy()) // BLOCK_BYTES
-    firsts = np.unique(block, return_index=True)[1].tolist()
-    for first, end in zip(firsts, [*firsts[1:], len(texts)]):
-        yield batch.column(0).slice(first, end - first), texts.slice(first, end - first)
-
-
 def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW,
                    smallest: int = SMALLEST, step_tokens: int = STEP_TOKENS,
                    end_id: int = END_ID) -> DataFrame:
@@ -195,8 +188,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW,
     def run(batches):
         sequence_id = group_id = TaskContext.get().partitionId() << 33
         for batch in batches:
-            for doc_ids, texts in _blocks(batch):
-                ids, bounds = encode(texts, tokenizer_path, end_id)
+            for block in text_slices(batch, 1, BLOCK_BYTES):
+                ids, bounds = encode(block.column(1).fill_null(""), tokenizer_path, end_id)
                 sizes = np.diff(bounds).tolist()
                 sequences = pack(sizes, window, smallest)
                 contexts = [sum(piece[2] for piece in pieces) for pieces in sequences]
@@ -213,6 +206,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW,
                 group_id += max(groups) + 1
                 docs_at, *columns = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
-                    [doc_ids.take(pa.array(docs_at)), *map(pa.array, columns)], schema.names)
+                    [block.column(0).take(pa.array(docs_at)), *map(pa.array, columns)], schema.names)
 
     return docs.select("doc_id", "text").mapInArrow(run, schema)

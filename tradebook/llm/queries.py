@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradebook.llm import (exact_dedup, mixing, packing, quality, secret_scan, topk, toxicity,
-                           warc)
+from tradebook.llm import (exact_dedup, mixing, near_dedup, packing, quality, secret_scan, substring_dedup,
+                           topk, toxicity, warc)
 from tradebook.llm.common import read
 from tradebook.session import scratch_dir
 
@@ -47,6 +47,17 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.mark_copies(read(spark, folder, "documents"))
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near copies."""
+    return near_dedup.group_near_copies(read(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in a passage seen before, and what is left."""
+    kept = substring_dedup.drop_repeats(read(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def _id_remainder(divisor: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % divisor, F.lit(-1))
 
