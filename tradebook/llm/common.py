@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -40,20 +40,21 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def map_texts(docs: DataFrame, function: Callable[[list[str]], list], result: str,
-              keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+              keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Apply `function` to every text, a batch at a time, and put its columns beside the row's own.
 
     The function takes a list of texts, null as empty, and returns one Arrow array per column of
     `result`, a DDL string. Rows keep their order and partition; nothing is shuffled.
     """
-    rows = docs.select(*keep, "text")
-    schema = T.StructType(rows.schema.fields[:-1] + T._parse_datatype_string(result).fields)
-    names = schema.names
+    rows = docs.select(*keep, *(["text"] if "text" not in keep else []))
+    at = rows.columns.index("text")
+    schema = T.StructType(rows.schema.fields[:len(keep)] + T._parse_datatype_string(result).fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [text or "" for text in batch.column(len(keep)).to_pylist()]
-            yield pa.RecordBatch.from_arrays(batch.columns[:-1] + function(texts), names)
+            texts = [text or "" for text in batch.column(at).to_pylist()]
+            yield pa.RecordBatch.from_arrays(batch.columns[:len(keep)] + function(texts),
+                                             schema.names)
 
     return rows.mapInArrow(run, schema)
 

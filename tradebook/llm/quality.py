@@ -12,6 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tradebook.llm.common import labelled_sample, map_texts
 
@@ -121,6 +122,19 @@ def grow(rows: np.ndarray, labels: np.ndarray) -> Forest:
     return Forest(*map(np.array, zip(*forest)), start)
 
 
+def _scored(docs: DataFrame, labels: DataFrame, learn: Column, name: str,
+            keep: list[str]) -> DataFrame:
+    sample = labelled_sample(docs, labels, "quality", learn, TRAINING_ROWS)
+    rows = np.array([statistics(text) for text, _ in sample]).reshape(len(sample), -1)
+    forest = grow(rows, np.array([label for _, label in sample], float))
+
+    def score(texts: list[str]) -> list[pa.Array]:
+        rows = np.array([statistics(text) for text in texts]).reshape(len(texts), -1)
+        return [pa.array(forest.score(rows), pa.float64())]
+
+    return map_texts(docs, score, f"{name} double", keep)
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, learn: Column) -> DataFrame:
     """Score every whole text; learn from labels.quality where `learn`, on doc_id, holds.
 
@@ -128,12 +142,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn: Column) -> DataFram
     text is scored by its statistics, which are all zero; repeated rows get equal scores; an empty
     table gives an empty result. Without labels of both classes every text scores their mean.
     """
-    sample = labelled_sample(docs, labels, "quality", learn, TRAINING_ROWS)
-    rows = np.array([statistics(text) for text, _ in sample]).reshape(len(sample), -1)
-    forest = grow(rows, np.array([label for _, label in sample], float))
+    return _scored(docs, labels, learn, "score", ["doc_id"])
 
-    def score(texts: list[str]) -> list[pa.Array]:
-        rows = np.array([statistics(text) for text in texts]).reshape(len(texts), -1)
-        return [pa.array(forest.score(rows), pa.float64())]
 
-    return map_texts(docs, score, "score double")
+def keep_good(docs: DataFrame, labels: DataFrame, learn: Column, least: float) -> DataFrame:
+    """The documents that score at least `least`, columns unchanged; scores as in score_quality."""
+    scored = _scored(docs, labels, learn, "_quality_score", docs.columns)
+    return scored.filter(F.col("_quality_score") >= least).drop("_quality_score")

@@ -59,6 +59,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _id_remainder(divisor: int) -> Column:
+    """Splits documents into parts by their id, the same ones in every table."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % divisor, F.lit(-1))
 
 
@@ -83,9 +84,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return topk.search_top(read(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
 
 
+def quality_held_out() -> Column:
+    """The documents whose quality labels are kept from training."""
+    return _id_remainder(4) == 2
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from the labels outside the held-out quarter."""
-    held_out = _id_remainder(4) == 2
+    held_out = quality_held_out()
     scores = quality.score_quality(read(spark, folder, "documents"),
                                    read(spark, folder, "labels"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "score",
