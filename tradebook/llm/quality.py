@@ -59,6 +59,10 @@ def statistics(text: str) -> list[float]:
     ]
 
 
+def _table(texts: list[str]) -> np.ndarray:
+    return np.array([statistics(text) for text in ["", *texts]])[1:]
+
+
 @dataclass
 class Forest:
     """Full trees of one depth as flat arrays, one row per tree."""
@@ -125,12 +129,10 @@ def grow(rows: np.ndarray, labels: np.ndarray) -> Forest:
 def _scored(docs: DataFrame, labels: DataFrame, learn: Column, name: str,
             keep: list[str]) -> DataFrame:
     sample = labelled_sample(docs, labels, "quality", learn, TRAINING_ROWS)
-    rows = np.array([statistics(text) for text, _ in sample]).reshape(len(sample), -1)
-    forest = grow(rows, np.array([label for _, label in sample], float))
+    forest = grow(_table([text for text, _ in sample]), np.array([label for _, label in sample], float))
 
     def score(texts: list[str]) -> list[pa.Array]:
-        rows = np.array([statistics(text) for text in texts]).reshape(len(texts), -1)
-        return [pa.array(forest.score(rows), pa.float64())]
+        return [pa.array(forest.score(_table(texts)), pa.float64())]
 
     return map_texts(docs, score, f"{name} double", keep)
 
