@@ -146,8 +146,10 @@ def similar_links(sketched: DataFrame, docs: DataFrame) -> DataFrame:
     """Links (a, b) between similar documents, enough to connect every group found."""
     numbered = sketched.select("doc_id", "words", "sketches", F.posexplode("sketches").alias(
         "band", "key")).withColumn("depth", F.lit(0))
-    sizes = numbered.groupBy("band", "key").agg(F.count(F.lit(1)).alias("members")).filter(
-        "members > 1")
+    # Sizes and leaders are stored, so that joins with them shuffle on their own and a crowded
+    # bucket can be split.
+    sizes = stored(numbered.groupBy("band", "key").agg(F.count(F.lit(1)).alias("members"))
+                   .filter("members > 1"), "near-sizes")
     crowded = numbered.join(sizes, ["band", "key"])
     # The document that meets the most others is the likeliest origin of a group of edited copies.
     weight = crowded.groupBy("doc_id").agg(F.sum("members").alias("weight"))
@@ -156,10 +158,10 @@ def similar_links(sketched: DataFrame, docs: DataFrame) -> DataFrame:
                    "near-texts")
     links, depth = None, 0
     while True:
-        leaders = buckets.groupBy("band", "key").agg(
+        leaders = stored(buckets.groupBy("band", "key").agg(
             F.max(F.struct("weight", (-F.col("doc_id")).alias("minus"))).alias("top"),
             F.count(F.lit(1)).alias("members")).filter("members > 1").select(
-                "band", "key", (-F.col("top.minus")).alias("leader"))
+                "band", "key", (-F.col("top.minus")).alias("leader")), "near-leaders")
         followers = stored(buckets.join(leaders, ["band", "key"]).filter("doc_id != leader"),
                            "near-followers")
         if followers.isEmpty():
@@ -187,7 +189,8 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     group; rows without an id form groups of their own; an empty table gives an empty result.
     """
     sketched = stored(_sketches(docs), "near-sketches").filter("words > 0")
-    same = sketched.groupBy("whole", "words").agg(F.min("doc_id").alias("first"))
+    same = stored(sketched.groupBy("whole", "words").agg(F.min("doc_id").alias("first")),
+                  "near-firsts")
     firsts = sketched.join(same, ["whole", "words"]).filter("doc_id = first").dropDuplicates(
         ["doc_id"])
     links = similar_links(firsts.select("doc_id", "words", "sketches"), docs)
