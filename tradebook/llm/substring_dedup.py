@@ -173,10 +173,12 @@ def _candidate_windows(docs: DataFrame, buckets: int, window: int) -> DataFrame:
             found, places = _by_document(ids[repeated], starts[repeated])
             rows = [{"bucket": int(doc) % buckets, "doc_id": int(doc), "starts": place}
                     for doc, place in zip(found, places)]
-            columns = [x[~repeated] for x in (hashes, checks, ids, starts)]
-            # Hashes are sorted, so a bucket is a range of them.
-            bucket = (columns[0] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-            numbers, first = np.unique(bucket, return_index=True)
+            bucket = (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+            # In the order of the text, documents and starts compress well.
+            order = np.lexsort((starts, ids, bucket))
+            order = order[~repeated[order]]
+            columns = [x[order] for x in (hashes, checks, ids, starts)]
+            numbers, first = np.unique(bucket[order], return_index=True)
             pieces = zip(*(np.split(x, first[1:]) for x in columns))
             rows += [dict(zip(("bucket", "hashes", "checks", "docs", "starts"),
                               (int(number), *(x.tobytes() for x in piece))))
@@ -237,8 +239,8 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     text and count as one document; rows without an id keep all words. An empty table gives an
     empty result.
     """
-    texts = docs.select("doc_id", "text")
-    known = stored(_summaries(texts.filter("doc_id is not null"), window), "repeat-names")
+    texts = docs.select("doc_id", "text").filter("doc_id is not null")
+    known = stored(_summaries(texts, window), "repeat-names")
     # Of documents with the same words all but the first are repeats as a whole.
     same = known.filter(F.col("n_words") >= window).groupBy("n_words", "whole").agg(
         F.min("doc_id").alias("first"))
@@ -246,8 +248,10 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
               .select("doc_id").distinct())
     picked = known.join(copies, "doc_id", "left_anti").select(
         "doc_id", F.explode("names").alias("name"))
-    shared = picked.groupBy("name").agg(F.count(F.lit(1)).alias("places")).filter("places > 1")
-    names = picked.join(shared.select("name"), "name").groupBy("doc_id").agg(
+    # Stored, so that the join shuffles on its own and a name found everywhere can be split.
+    shared = stored(picked.groupBy("name").agg(F.count(F.lit(1)).alias("places"))
+                    .filter("places > 1").select("name"), "repeat-shared")
+    names = picked.join(shared, "name").groupBy("doc_id").agg(
         F.collect_set("name").alias("names"))
     total = known.agg(F.sum("n_words")).first()[0] or 0
     windows_by_bucket = _candidate_windows(texts.join(names, "doc_id").select(
@@ -255,6 +259,9 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     repeats = (windows_by_bucket.groupBy("bucket").applyInArrow(
         _repeats, "doc_id long, starts binary")
         .groupBy("doc_id").agg(F.collect_list("starts").alias("starts")))
-    return _kept_words(texts.join(repeats, "doc_id", "left")
-                       .join(copies.withColumn("is_copy", F.lit(True)), "doc_id", "left")
-                       .select("doc_id", "text", "starts", "is_copy"), window)
+    verdicts = repeats.join(copies.withColumn("is_copy", F.lit(True)), "doc_id", "full")
+    # The same shuffle of the texts serves this join and the one above.
+    judged = texts.join(verdicts, "doc_id", "left").select("doc_id", "text", "starts", "is_copy")
+    without_id = docs.filter("doc_id is null").select(
+        "doc_id", "text", F.lit(None).alias("starts"), F.lit(None).alias("is_copy"))
+    return _kept_words(judged.unionAll(without_id), window)
