@@ -18,10 +18,7 @@ from tradebook.schemas import KEY_COLUMNS, TYPED_FIELD_TYPES
 def render_value(c: Column, dtype: T.DataType) -> Column:
     """A typed value as text: timestamps `yyyy-MM-dd HH:mm:ss`, dates `yyyy-MM-dd`, decimals
     plainly with their scale, text as is."""
-    if isinstance(dtype, T.TimestampNTZType):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-    if isinstance(dtype, T.DateType):
-        return F.date_format(c, "yyyy-MM-dd")
+    # A cast, unlike `date_format`, keeps zone-less times out of the session's time zone.
     return c.cast("string")
 
 

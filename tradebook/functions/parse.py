@@ -6,6 +6,8 @@ throws on bad input, so the functions are safe under ANSI mode.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ _TRADE_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
 _EXPIRY_SHAPE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}|[0-9]{4})$"
 
 
+def wall_clock(moment: dt.datetime) -> Column:
+    """A Python time as a zone-less literal; built from text, so no session zone can shift it."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def parse_trade_time(text: Column) -> Column:
     """The first 19 characters as `yyyy-MM-ddTHH:mm:ss` wall-clock time; the UTC offset is dropped.
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 # One CSV field preceded by its comma: a quoted field (doubled quotes allowed inside, any text
 # glued after the closing quote kept with it) or a run of characters without a comma. The line
-# gets a leading comma, so every match consumes at least one character.
-_CSV_FIELD = r',("[^"]*(?:""[^"]*)*"[^,]*|[^,]*)'
+# gets a leading comma, so every match consumes at least one character. The quantifiers are
+# possessive: a field with thousands of quotes takes no stack.
+_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"[^,]*|[^,]*)'
 
 _TRANSACTIONS_GLOB = "*_transactions*.csv"
 

@@ -27,6 +27,7 @@ from tradebook.functions import (
     parse_trade_time,
     root_symbol,
 )
+from tradebook.functions.parse import wall_clock
 from tradebook.ledger import Ledger
 from tradebook.operators import annotations as ann
 from tradebook.operators import journal as jr
@@ -60,17 +61,15 @@ def transactions(t: InputTables, as_of: dt.datetime = AS_OF) -> DataFrame:
     return importer.imported_transactions(t.export_lines, t.export_files, as_of)
 
 
-def annotations_with_edits(t: InputTables, txns: DataFrame, as_of: dt.datetime = AS_OF
-                           ) -> DataFrame:
-    """Seeded annotations of `txns` with the winning hand edits applied (pure)."""
+def annotated_transactions(t: InputTables, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Imported transactions with their seeded and edited annotation, from a single import."""
     by_line = ann.edits_by_line(ann.latest_edits(t.journal_edits))
-    return ann.apply_edits(ann.seed_rows(txns, as_of), by_line, as_of)
+    return ann.apply_edits(ann.with_seeds(transactions(t, as_of), as_of), by_line, as_of)
 
 
 def journal(t: InputTables, as_of: dt.datetime = AS_OF) -> DataFrame:
     """The merged journal after import, seeding and hand edits (pure)."""
-    txns = transactions(t, as_of)
-    return jr.merged_journal(txns, annotations_with_edits(t, txns, as_of))
+    return jr.journal_rows(annotated_transactions(t, as_of))
 
 
 def staged_records(t: InputTables) -> DataFrame:
@@ -78,11 +77,11 @@ def staged_records(t: InputTables) -> DataFrame:
 
 
 def _batch_one(files: DataFrame, cutoff: dt.datetime) -> DataFrame:
-    return files.filter(F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz"))
+    return files.filter(F.col("received_at") < wall_clock(cutoff))
 
 
 def _batch_two(files: DataFrame, cutoff: dt.datetime) -> DataFrame:
-    return files.filter(F.col("received_at") >= F.lit(cutoff).cast("timestamp_ntz"))
+    return files.filter(F.col("received_at") >= wall_clock(cutoff))
 
 
 def new_ledger(spark: SparkSession) -> Ledger:
@@ -122,7 +121,7 @@ def import_second_batch(spark: SparkSession, data_dir: str,
     importer.import_exports(led, t.export_lines, _batch_one(t.export_files, cutoff), first_as_of)
     importer.import_exports(led, t.export_lines, t.export_files, AS_OF)
     added = led.table("transactions").filter(
-        F.col("ImportDate") == F.lit(AS_OF).cast("timestamp_ntz"))
+        F.col("ImportDate") == wall_clock(AS_OF))
     return _report_columns(added)
 
 
@@ -341,7 +340,7 @@ def parse_expiration_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def days_past_expiry_job(spark: SparkSession, data_dir: str) -> DataFrame:
     txns = transactions(InputTables(spark, data_dir))
-    clock = F.lit(AS_OF).cast("timestamp_ntz")
+    clock = wall_clock(AS_OF)
     return (txns.select(F.col("ExpirationDate").alias("expiration"))
             .filter(F.col("expiration").isNotNull()).distinct()
             .select("expiration", days_past_expiry(F.col("expiration"), clock).alias("dte")))
@@ -383,7 +382,7 @@ def new_transactions(spark: SparkSession, data_dir: str,
 
 
 def _batch_one_annotations(t: InputTables, txns: DataFrame, cutoff: dt.datetime) -> DataFrame:
-    first = txns.filter(F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz"))
+    first = txns.filter(F.col("received_at") < wall_clock(cutoff))
     return ann.seed_rows(first, AS_OF)
 
 
@@ -409,7 +408,7 @@ def unannotated_transactions(spark: SparkSession, data_dir: str,
 def price_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     t = InputTables(spark, data_dir)
     txns = transactions(t)
-    cands = ann.price_candidates(txns, ann.seed_rows(txns, AS_OF))
+    cands = ann.unpriced(ann.with_seeds(txns, AS_OF)).select(*txns.columns)
     return (cands.select("source_file", "line_no", "Symbol", "Date")
             .orderBy(F.col("Symbol").asc_nulls_first(), "Date", "source_file", "line_no"))
 
@@ -417,7 +416,7 @@ def price_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     t = InputTables(spark, data_dir)
     txns = transactions(t)
-    cands = ann.price_candidates(txns, ann.seed_rows(txns, AS_OF))
+    cands = ann.unpriced(ann.with_seeds(txns, AS_OF)).select(*txns.columns)
     return ann.lookup_daily_bars(cands, t.daily_bars).select(
         "source_file", "line_no", "High", "Low", "Close", "Volume")
 
@@ -432,8 +431,7 @@ def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
     t = InputTables(spark, data_dir)
-    txns = transactions(t)
-    return jr.cost_report(txns, annotations_with_edits(t, txns))
+    return jr.cost_report(annotated_transactions(t))
 
 
 def annotation_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -531,14 +529,14 @@ def account_export_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_coverage_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     t = InputTables(spark, data_dir)
     txns = transactions(t)
-    cands = ann.price_candidates(txns, ann.seed_rows(txns, AS_OF))
+    cands = ann.unpriced(ann.with_seeds(txns, AS_OF)).select(*txns.columns)
     return rp.price_coverage_by_symbol(cands, t.daily_bars)
 
 
 def option_trades_with_underlying_close(spark: SparkSession, data_dir: str) -> DataFrame:
     t = InputTables(spark, data_dir)
     txns = transactions(t)
-    cands = ann.price_candidates(txns, ann.seed_rows(txns, AS_OF))
+    cands = ann.unpriced(ann.with_seeds(txns, AS_OF)).select(*txns.columns)
     return rp.option_trades_with_underlying_close(ann.priced_rows(cands, t.daily_bars))
 
 
@@ -581,5 +579,4 @@ def join_unreviewed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unreviewed trades linked into opening, closing and rolled position groups."""
     from tradebook.operators.linking import link_unreviewed_trades
     t = InputTables(spark, data_dir)
-    txns = transactions(t)
-    return link_unreviewed_trades(jr.join_annotations(txns, annotations_with_edits(t, txns)))
+    return link_unreviewed_trades(annotated_transactions(t))

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,6 +62,7 @@ class Ledger:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._staged: list[tuple[DataFrame, str]] = []
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -88,20 +89,22 @@ class Ledger:
                            for f in TABLES[name].fields])
 
     def _write(self, name: str, df: DataFrame, mode: str, path: str | None = None,
-               dynamic: bool = False) -> None:
+               dynamic: bool = False, count: Observation | None = None) -> None:
         df = self._conform(name, df)
         part = PARTITION_COLUMN.get(name)
-        writer = df.write.mode(mode)
         if part:
-            # Sorting inside each task makes it write one file per partition folder it holds,
-            # without a shuffle that would send a whole (possibly hot) month to one task.
-            writer = df.sortWithinPartitions(part).write.mode(mode).partitionBy(part)
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path or self.path(name))
-
-    def append(self, name: str, df: DataFrame) -> None:
-        self._write(name, df, "append")
+            # Rebalancing brings a month's rows together, so the number of files does not grow
+            # with the number of tasks, and still splits a month too large for one task.
+            df = df.hint("rebalance", part)
+        if count is not None:
+            df = df.observe(count, F.count(F.lit(1)).alias("n"))
+        (df.write.mode(mode).partitionBy(*([part] if part else []))
+         .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+         .parquet(path or self.path(name)))
+
+    def append(self, name: str, df: DataFrame, count: Observation | None = None) -> None:
+        """Add rows to a table; `count`, if given, receives their number as `n`."""
+        self._write(name, df, "append", count=count)
 
     def overwrite(self, name: str, df: DataFrame) -> None:
         """Replace a whole flat table. `df` must not read the same table."""
@@ -122,27 +125,34 @@ class Ledger:
     def stage(self, df: DataFrame, label: str) -> DataFrame:
         """Write an intermediate result under the ledger and read it back, cutting lineage.
 
-        Returns the re-read DataFrame and remembers the folder for `drop_staged`.
+        Returns the re-read DataFrame; `drop_staged` removes its folder.
         """
         path = f"{self.root}/_staging/{label}-{uuid.uuid4().hex[:12]}"
         df.write.mode("overwrite").parquet(path)
-        self._staged = getattr(self, "_staged", []) + [path]
-        return self.spark.read.schema(df.schema).parquet(path)
+        staged = self.spark.read.schema(df.schema).parquet(path)
+        self._staged.append((staged, path))
+        return staged
 
-    def drop_staged(self) -> None:
-        for path in getattr(self, "_staged", []):
-            delete_path(self.spark, path)
-        self._staged = []
+    def drop_staged(self, *tables: DataFrame) -> None:
+        """Delete the folders of the given staged results; those of other callers stay."""
+        for staged, path in list(self._staged):
+            if any(staged is table for table in tables):
+                delete_path(self.spark, path)
+                self._staged.remove((staged, path))
 
     def checkpoint_path(self, stream: str) -> str:
         """Where a stream that writes this ledger keeps its progress."""
         return f"{self.root}/_checkpoints/{stream}"
 
     def reset(self) -> None:
-        """Empty the data tables and discard stream progress; the two lookup seeds are kept."""
+        """Empty the data tables and discard stream progress and the review backlog.
+
+        The two lookup seeds are kept.
+        """
         for name in DATA_TABLES:
             self._write(name, self._empty(name), "overwrite")
         delete_path(self.spark, f"{self.root}/_checkpoints")
+        delete_path(self.spark, f"{self.root}/review_backlog")
 
     def counts(self, names: list[str] | None = None) -> DataFrame:
         """Row counts of the given tables (all by default), one row per table."""

@@ -19,6 +19,7 @@ from tradebook.functions import (
     strip_space,
     truncate_volume,
 )
+from tradebook.functions.parse import wall_clock
 from tradebook.schemas import ANNOTATIONS, MANUAL_FIELDS
 
 PRICE_COLUMNS = ["symHigh", "symLow", "symClose", "symVol"]
@@ -32,7 +33,7 @@ MANUAL_TYPES = {
 
 
 def _clock(as_of: dt.datetime | Column) -> Column:
-    return as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp_ntz")
+    return as_of if isinstance(as_of, Column) else wall_clock(as_of)
 
 
 def commfee(c: Column = None, f: Column = None) -> Column:
@@ -55,11 +56,7 @@ def trade_costs(transactions: DataFrame) -> DataFrame:
     return transactions.select("id", commfee().alias("commfee"), valuecf().alias("valuecf"))
 
 
-def seed_rows(transactions: DataFrame, as_of: dt.datetime | Column) -> DataFrame:
-    """A fresh annotation for each given transaction: costs, dte and rollLink = false.
-
-    Price and manual columns are NULL; `dte` is frozen at the clock of the seeding.
-    """
+def _seed_columns(as_of: dt.datetime | Column) -> list[Column]:
     clock = _clock(as_of)
     cols = {
         "id": annotation_id(F.col("id")),
@@ -73,9 +70,27 @@ def seed_rows(transactions: DataFrame, as_of: dt.datetime | Column) -> DataFrame
         "rollLink": F.lit(False),
         "trade_month": F.col("trade_month"),
     }
-    return transactions.select(*[
-        (cols[f.name] if f.name in cols else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in ANNOTATIONS.fields])
+    return [(cols[f.name] if f.name in cols else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in ANNOTATIONS.fields]
+
+
+def seed_rows(transactions: DataFrame, as_of: dt.datetime | Column) -> DataFrame:
+    """A fresh annotation for each given transaction: costs, dte and rollLink = false.
+
+    Price and manual columns are NULL; `dte` is frozen at the clock of the seeding.
+    """
+    return transactions.select(*_seed_columns(as_of))
+
+
+def with_seeds(transactions: DataFrame, as_of: dt.datetime | Column) -> DataFrame:
+    """Transactions beside their fresh annotation, which needs no join.
+
+    Columns of both keep the transaction's value; the annotation's own id is not included.
+    """
+    both = set(transactions.columns)
+    return transactions.select("*", *[
+        column for field, column in zip(ANNOTATIONS.fields, _seed_columns(as_of))
+        if field.name not in both])
 
 
 def is_price_candidate() -> Column:
@@ -84,6 +99,11 @@ def is_price_candidate() -> Column:
         "equity") & F.col("Symbol").isNotNull()
 
 
+def unpriced(annotated: DataFrame) -> DataFrame:
+    """The candidates among transactions that carry their annotation."""
+    return annotated.filter(is_price_candidate() & F.col("symClose").isNull())
+
+
 def price_candidates(transactions: DataFrame, annotations: DataFrame) -> DataFrame:
     """Equity and option trades whose annotation has no close yet (or that have no annotation),
     with every transaction column."""

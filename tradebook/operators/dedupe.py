@@ -36,8 +36,12 @@ def first_file_rows(records: DataFrame, key: list[str], valid: Column | None = N
     file and are dropped. Dropping them above the window keeps the (costly) validity test from
     being copied into a filter at the scan.
     """
-    by_key = Window.partitionBy(*key)
-    by_key_and_file = Window.partitionBy(*key, "source_file").orderBy("line_no")
+    # Rows that do not count are keyed by their own place, so equal junk never shares a group.
+    apart = [] if valid is None else ["_apart"]
+    if valid is not None:
+        records = records.withColumn("_apart", F.when(~valid, F.struct("source_file", "line_no")))
+    by_key = Window.partitionBy(*key, *apart)
+    by_key_and_file = Window.partitionBy(*key, *apart, "source_file").orderBy("line_no")
     arrival = _arrival() if valid is None else F.when(valid, _arrival())
     keep = _arrival() == F.col("_owner")
     if valid is not None:
@@ -46,7 +50,8 @@ def first_file_rows(records: DataFrame, key: list[str], valid: Column | None = N
             .withColumn("_owner", F.min(arrival).over(by_key))
             .filter(keep)
             .drop("_owner")
-            .withColumn("occurrence", F.row_number().over(by_key_and_file).cast("int")))
+            .withColumn("occurrence", F.row_number().over(by_key_and_file).cast("int"))
+            .drop("_apart"))
 
 
 def _null_safe_key_match(left: DataFrame, right: DataFrame, key: list[str]) -> Column:

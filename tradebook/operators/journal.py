@@ -30,8 +30,12 @@ def join_annotations(transactions: DataFrame, annotations: DataFrame,
 
 def merged_journal(transactions: DataFrame, annotations: DataFrame) -> DataFrame:
     """One row per transaction with its journal fields: source_file, line_no and 20 columns."""
-    j = join_annotations(transactions, annotations)
-    return j.select("source_file", "line_no", *JOURNAL_COLUMNS)
+    return journal_rows(join_annotations(transactions, annotations))
+
+
+def journal_rows(annotated: DataFrame) -> DataFrame:
+    """The journal's columns of transactions that carry their annotation."""
+    return annotated.select("source_file", "line_no", *JOURNAL_COLUMNS)
 
 
 def journal_order(df: DataFrame) -> DataFrame:
@@ -44,17 +48,16 @@ def review_queue(journal: DataFrame) -> DataFrame:
     return journal.filter(F.col("status").isNull())
 
 
-def cost_report(transactions: DataFrame, annotations: DataFrame) -> DataFrame:
+def cost_report(annotated: DataFrame) -> DataFrame:
     """Amounts beside combined costs and review status, ordered by symbol (NULL first)."""
-    j = join_annotations(transactions, annotations, ["status"])
-    return (j.select("source_file", "line_no", "Symbol", "Quantity", "Value", "Commissions",
+    return (annotated.select("source_file", "line_no", "Symbol", "Quantity", "Value", "Commissions",
                      "Fees", commfee().alias("commfee"), valuecf().alias("valuecf"), "status")
             .orderBy(F.col("Symbol").asc_nulls_first(), "source_file", "line_no"))
 
 
 def sorted_journal_report(journal: DataFrame) -> DataFrame:
     """The journal by strategy (case ignored, NULL first), then Date, file and line, numbered."""
-    order = [F.lower(F.col("strategy")).asc_nulls_first(), F.col("strategy").asc_nulls_first(),
+    order = [F.lower(F.col("strategy")).asc_nulls_first(),
              F.col("Date").asc_nulls_first(), F.col("source_file"), F.col("line_no")]
     rows = journal.select("source_file", "line_no", "strategy", "status", "Date")
     return (with_position(rows, order)

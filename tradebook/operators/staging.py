@@ -27,7 +27,7 @@ from tradebook.functions import (
     root_symbol,
 )
 from tradebook.functions.parse import NUMERIC_TEXT
-from tradebook.sources.exports import spread
+from tradebook.functions.parse import wall_clock
 from tradebook.schemas import (
     DEFAULT_GLOB,
     EXPORT_HEADER,
@@ -68,7 +68,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
     `_vals`, the array of all field values. Missing fields are NULL and fields after the
     sixteenth are dropped.
     """
-    records = (spread(lines.filter(F.col("line_no") > 1), "file_path", "line_no")
+    records = (lines.filter(F.col("line_no") > 1)
                .withColumnRenamed("file_path", "source_file")
                .withColumn("_vals", F.transform(csv_raw_fields(F.col("line")), csv_field_value)))
     extra = [c for c in records.columns if c not in ("source_file", "line_no", "line", "_vals")]
@@ -86,7 +86,7 @@ def scan_export_csv(lines: DataFrame, glob: str = DEFAULT_GLOB) -> DataFrame:
 
 def stamp_import(staged: DataFrame, as_of: dt.datetime | Column) -> DataFrame:
     """Put the account from the file name and the import time before the sixteen fields."""
-    clock = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp_ntz")
+    clock = as_of if isinstance(as_of, Column) else wall_clock(as_of)
     keep = [c for c in staged.columns if c not in FIELDS and c not in ("AccountID", "ImportDate")]
     return staged.select(
         *keep,

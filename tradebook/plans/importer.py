@@ -35,20 +35,20 @@ from tradebook.operators.staging import (
     validate_export,
 )
 from tradebook.functions import parse_trade_time
-from tradebook.sources.exports import file_listing, lines_with_arrival, spread
+from tradebook.functions.parse import wall_clock
+from tradebook.sources.exports import file_listing, lines_with_arrival
 
 STAGES = ["files", "staged", "rejected", "archived", "added", "duplicates", "seeded", "priced"]
 
 
 def _clock(as_of: dt.datetime) -> Column:
-    return F.lit(as_of).cast("timestamp_ntz")
+    return wall_clock(as_of)
 
 
 def validated_records(lines: DataFrame, files: DataFrame, as_of: dt.datetime,
                       glob: str = DEFAULT_GLOB) -> DataFrame:
     """Records of matching files, stamped, with `received_at` and `reason` (NULL if valid)."""
-    arrived = lines_with_arrival(spread(matching_files(lines, glob), "file_path", "line_no"),
-                                 files)
+    arrived = lines_with_arrival(matching_files(lines, glob), files)
     return stamp_import(validate_export(parse_records(arrived)), as_of)
 
 
@@ -128,8 +128,8 @@ def import_exports(ledger: Ledger, lines: DataFrame, files: DataFrame, as_of: dt
                    .join(stored_rejects, ["source_file", "line_no"], "left_anti")
                    .select("source_file", "line_no", "reason", "line",
                            clock.alias("rejected_at")))
-    rej, rej_obs = _counted(new_rejects, "rejected")
-    ledger.append("rejects", rej)
+    rej_obs = Observation("rejected")
+    ledger.append("rejects", new_rejects, rej_obs)
     report("rejected", _n(rej_obs))
 
     valid = valid_records(staged).withColumn(
@@ -138,16 +138,16 @@ def import_exports(ledger: Ledger, lines: DataFrame, files: DataFrame, as_of: dt
 
     raw_first = first_file_rows(valid, RAW_KEY).drop("occurrence")
     raw_new = unseen_rows(raw_first, _in_months(ledger.table("raw_archive"), months), RAW_KEY)
-    raw, raw_obs = _counted(raw_new, "archived")
-    ledger.append("raw_archive", raw)
+    raw_obs = Observation("archived")
+    ledger.append("raw_archive", raw_new, raw_obs)
     report("archived", _n(raw_obs))
 
     typed = normalize_transactions(valid)
     txn_first = with_transaction_ids(first_file_rows(typed, TYPED_KEY))
     txn_new = unseen_rows(txn_first, _in_months(ledger.table("transactions"), months),
                           TYPED_KEY)
-    txn, txn_obs = _counted(txn_new, "added")
-    ledger.append("transactions", txn)
+    txn_obs = Observation("added")
+    ledger.append("transactions", txn_new, txn_obs)
     report("added", _n(txn_obs))
 
     seeded = seed_annotations(ledger, as_of, months)
@@ -159,10 +159,10 @@ def import_exports(ledger: Ledger, lines: DataFrame, files: DataFrame, as_of: dt
     log_rows = (new_files.join(listing, "file_path", "inner")
                 .select("file_path", "received_at", "size_bytes", "lines",
                         clock.alias("imported_at")))
-    log_rows, files_obs = _counted(log_rows, "files")
-    ledger.append("import_log", log_rows)
+    files_obs = Observation("files")
+    ledger.append("import_log", log_rows, files_obs)
     report("files", _n(files_obs))
-    ledger.drop_staged()
+    ledger.drop_staged(staged)
 
     counts = {
         "files": _n(files_obs), "staged": _n(staged_obs), "rejected": _n(rej_obs),
@@ -193,8 +193,8 @@ def seed_annotations(ledger: Ledger, as_of: dt.datetime, months: list | None = N
             todo.select(F.col("source_file").alias("file_path"), "line_no"),
             ["file_path", "line_no"], "left_semi")))
     seeds = ann.apply_edits(seeds, pending, as_of)
-    out, obs = _counted(seeds, "seeded")
-    ledger.append("annotations", out)
+    obs = Observation("seeded")
+    ledger.append("annotations", seeds, obs)
     return _n(obs)
 
 
@@ -216,7 +216,7 @@ def enrich_prices(ledger: Ledger, bars: DataFrame, months: list | None = None) -
         touched = _months(priced)
         current = _in_months(ledger.table("annotations"), touched)
         ledger.replace_partitions("annotations", ann.update_prices(current, priced))
-    ledger.drop_staged()
+    ledger.drop_staged(priced)
     return n
 
 
@@ -254,5 +254,5 @@ def apply_journal_edits(ledger: Ledger, edits: DataFrame, as_of: dt.datetime) ->
     if per_month:
         current = _in_months(ledger.table("annotations"), list(per_month))
         ledger.replace_partitions("annotations", ann.apply_edits(current, by_line, as_of))
-    ledger.drop_staged()
+    ledger.drop_staged(edits, by_line)
     return int(sum(per_month.values()))

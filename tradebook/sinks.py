@@ -1,8 +1,8 @@
 """Outputs for people: the journal as CSV, one folder per account.
 
 Values round-trip exactly: fields are quoted RFC-4180 style (a quote inside is doubled), line
-breaks inside values are kept by quoting, NULL is written as `\\N` and the empty string as `""`
-(a spreadsheet shows both as text), and the reader uses the same settings with a fixed schema.
+breaks inside values are kept by quoting, NULL is written as nothing and the empty string as `""`,
+and the reader uses the same settings with a fixed schema.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "\\N",
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -36,17 +35,20 @@ _CSV_OPTIONS = {
 def write_journal_csv(journal: DataFrame, folder: str) -> None:
     """Write journal rows (with source_file and line_no) under `folder/AccountID=<id>/`.
 
-    The folder is replaced. Rows are written by the tasks that hold them; each account's folder
-    gets one file per task that holds rows of that account.
+    The whole folder is replaced. Rows of an account are brought together before writing, so its
+    folder gets one file, or several where the account is too large for one task.
     """
     cols = [f.name for f in JOURNAL_CSV.fields]
-    (journal.select(*cols).sortWithinPartitions("AccountID").write.mode("overwrite")
+    (journal.select(*cols).hint("rebalance", "AccountID").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static")
      .partitionBy("AccountID").options(**_CSV_OPTIONS).option("emptyValue", '""').csv(folder))
 
 
 def read_journal_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder written by `write_journal_csv` back with its types."""
+    # A field left out reads as the null value, which must differ from the empty text `""`.
     df = (spark.read.schema(JOURNAL_CSV).options(**_CSV_OPTIONS).option("emptyValue", "")
+          .option("nullValue", "\u0000")
           .option("multiLine", "true").csv(folder))
     return df.select("AccountID", "source_file", "line_no",
                      *[c for c in schemas.JOURNAL_COLUMNS if c != "AccountID"])

@@ -7,26 +7,14 @@ split on its line breaks and numbered, with its modification time as the arrival
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import urlparse
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradebook.schemas import DEFAULT_GLOB
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread rows over the cluster's cores when the scan gives fewer splits than cores.
-
-    A table stored as a few large row groups scans in a few tasks, which would leave the CSV
-    parsing on a few cores. Hashing on a key that is unique per row (here file and line) spreads
-    evenly even when one file holds most rows. Inputs already split wider are left alone, so a
-    large input pays no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
-
-
 def lines_with_arrival(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Attach each file's `received_at` to its lines.
 
@@ -42,11 +30,18 @@ def _file_reader(spark: SparkSession, glob: str, streaming: bool):
             .option("recursiveFileLookup", "true").option("pathGlobFilter", glob))
 
 
-def _split_files(files: DataFrame) -> DataFrame:
+def _relative_path(folder: str) -> Column:
+    """A file's path below `folder`, decoded: the name that hand edits and reports use."""
+    encoded = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    root = urlparse(folder).path.rstrip("/") + "/"
+    return F.element_at(F.split(F.url_decode(encoded), "\\Q" + root + "\\E", 2), -1)
+
+
+def _split_files(files: DataFrame, folder: str) -> DataFrame:
     """Whole-file rows to numbered lines; a trailing line break ends the last line."""
     body = F.regexp_replace(F.col("value"), r"(\r\n|\n)$", "")
     return (files.select(
-        F.col("_metadata.file_path").alias("file_path"),
+        _relative_path(folder).alias("file_path"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
         F.posexplode(F.split(body, r"\r\n|\n", -1)).alias("pos", "line"))
         .select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line",
@@ -55,7 +50,7 @@ def _split_files(files: DataFrame) -> DataFrame:
 
 def read_export_folder(spark: SparkSession, folder: str, glob: str = DEFAULT_GLOB) -> DataFrame:
     """Lines of every export file under `folder` (any depth) whose name matches `glob`."""
-    return _split_files(_file_reader(spark, glob, streaming=False).load(folder))
+    return _split_files(_file_reader(spark, glob, streaming=False).load(folder), folder)
 
 
 def stream_export_folder(spark: SparkSession, folder: str, glob: str = DEFAULT_GLOB,
@@ -64,7 +59,7 @@ def stream_export_folder(spark: SparkSession, folder: str, glob: str = DEFAULT_G
     reader = _file_reader(spark, glob, streaming=True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return _split_files(reader.load(folder))
+    return _split_files(reader.load(folder), folder)
 
 
 def file_listing(lines: DataFrame) -> DataFrame:

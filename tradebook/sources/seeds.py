@@ -14,7 +14,8 @@ def read_variables_csv(spark: SparkSession, path: str) -> DataFrame:
     """A vocabulary CSV (`type,data`, LF line ends, header line) with values kept as written."""
     return (spark.read.schema(VARIABLES).option("header", "true")
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-            .option("nullValue", "\u0000").csv(path))
+            .option("escape", '"').option("nullValue", "\u0000")
+            .csv(path).na.fill(""))
 
 
 def read_strategies_csv(spark: SparkSession, path: str) -> DataFrame:

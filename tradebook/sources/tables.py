@@ -34,6 +34,10 @@ class InputTables:
         self.folder = folder
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name == "export_lines":
+            # A lines table may be stored in a few large pieces. Hashing on a key that is unique
+            # per row spreads the parsing evenly, even when one file holds most lines.
+            return read_table(self.spark, self.folder, name).repartition("file_path", "line_no")
         if name in INPUT_SCHEMAS:
             return read_table(self.spark, self.folder, name)
         raise AttributeError(name)
