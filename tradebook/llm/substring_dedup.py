@@ -26,7 +26,7 @@ WINDOW = 20
 ROUNDS = 3
 #: Text named at once, and windows compared by one task.
 SLICE_BYTES = 2 << 20
-BUCKET_WINDOWS = 4 << 20
+BUCKET_WINDOWS = 1 << 20
 #: Bits of a packed hash that hold a place.
 PLACE_BITS = 26
 
@@ -153,12 +153,29 @@ ROUTED = "bucket long, doc_id long, hashes binary, checks binary, docs binary, s
 def _candidate_windows(docs: DataFrame, buckets: int, window: int) -> DataFrame:
     """Windows that may be repeats, by hash bucket.
 
-    Of equal windows in a batch only the first is sent on. The others are repeats already; they
+    Of equal windows held together only the first is sent on. The others are repeats already; they
     travel in rows with a doc_id, spread over the buckets.
     """
+    def route(parts: list[tuple]) -> pa.RecordBatch:
+        hashes, checks, ids, starts, repeated = _first_seen(*map(np.concatenate, zip(*parts)))
+        found, places = _by_document(ids[repeated], starts[repeated])
+        rows = [{"bucket": int(doc) % buckets, "doc_id": int(doc), "starts": place}
+                for doc, place in zip(found, places)]
+        bucket = (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+        # In the order of the text, documents and starts compress well.
+        order = np.lexsort((starts, ids, bucket))
+        order = order[~repeated[order]]
+        columns = [x[order] for x in (hashes, checks, ids, starts)]
+        numbers, first = np.unique(bucket[order], return_index=True)
+        pieces = zip(*(np.split(x, first[1:]) for x in columns))
+        rows += [dict(zip(("bucket", "hashes", "checks", "docs", "starts"),
+                          (int(number), *(x.tobytes() for x in piece))))
+                 for number, piece in zip(numbers, pieces)]
+        return pa.RecordBatch.from_pylist(rows, routed)
+
     def run(batches):
+        parts, held = [], 0
         for batch in batches:
-            parts = []
             for part in text_slices(batch, 1, SLICE_BYTES):
                 words, bounds = hash_words(part.column(1))
                 at, owner = _window_starts(bounds, window)
@@ -169,21 +186,12 @@ def _candidate_windows(docs: DataFrame, buckets: int, window: int) -> DataFrame:
                               (windows(words, window, 1)[at] if len(at) else np.empty(0, "u8"))
                               .astype(np.uint32), part.column(0).to_numpy()[owner],
                               (at - bounds[owner]).astype(np.int32)))
-            hashes, checks, ids, starts, repeated = _first_seen(*map(np.concatenate, zip(*parts)))
-            found, places = _by_document(ids[repeated], starts[repeated])
-            rows = [{"bucket": int(doc) % buckets, "doc_id": int(doc), "starts": place}
-                    for doc, place in zip(found, places)]
-            bucket = (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-            # In the order of the text, documents and starts compress well.
-            order = np.lexsort((starts, ids, bucket))
-            order = order[~repeated[order]]
-            columns = [x[order] for x in (hashes, checks, ids, starts)]
-            numbers, first = np.unique(bucket[order], return_index=True)
-            pieces = zip(*(np.split(x, first[1:]) for x in columns))
-            rows += [dict(zip(("bucket", "hashes", "checks", "docs", "starts"),
-                              (int(number), *(x.tobytes() for x in piece))))
-                     for number, piece in zip(numbers, pieces)]
-            yield pa.RecordBatch.from_pylist(rows, routed)
+                held += len(at)
+                if held >= BUCKET_WINDOWS:
+                    yield route(parts)
+                    parts, held = [], 0
+        if parts:
+            yield route(parts)
 
     binary = pa.binary()
     routed = pa.schema([("bucket", pa.int64()), ("doc_id", pa.int64()), ("hashes", binary),
@@ -242,8 +250,9 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     texts = docs.select("doc_id", "text").filter("doc_id is not null")
     known = stored(_summaries(texts, window), "repeat-names")
     # Of documents with the same words all but the first are repeats as a whole.
-    same = known.filter(F.col("n_words") >= window).groupBy("n_words", "whole").agg(
-        F.min("doc_id").alias("first"))
+    same = stored(known.filter(F.col("n_words") >= window).groupBy("n_words", "whole").agg(
+        F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("rows"))
+        .filter("rows > 1").drop("rows"), "repeat-copies")
     copies = (known.join(same, ["n_words", "whole"]).filter("doc_id != first")
               .select("doc_id").distinct())
     picked = known.join(copies, "doc_id", "left_anti").select(
