@@ -134,6 +134,22 @@ def test_near_copies_match_all_pairs(make_docs):
     assert (groups[900], groups[901], groups[902], groups[903]) == (900, 901, 902, 902)
 
 
+def test_near_copies_of_copies_stay_linked_whoever_leads(make_docs):
+    rng = random.Random(5)
+    texts = []
+    for _ in range(12):
+        step = words(rng, 240)
+        for place in range(6):
+            # Three changed words a step: 88 % alike after one step, 77 % after two.
+            texts.append(" ".join(step))
+            for i in range(3):
+                step = list(step)
+                step[place * 40 + i * 12 + 5] = f"edit{place}-{i}"
+    groups = {r.doc_id: r.group_id for r in near_dedup.group_near_copies(
+        make_docs(list(enumerate(texts)))).collect()}
+    assert [groups[i] for i in range(len(texts))] == [i - i % 6 for i in range(len(texts))]
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(30)] + [(100, 100 + i) for i in range(1, 40)] + [(7, 7)]
     found = dict(rows_of(components(spark.createDataFrame(edges, "a long, b long")),

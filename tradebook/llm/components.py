@@ -31,8 +31,9 @@ def components(edges: DataFrame) -> DataFrame:
 
 def _hang(links: DataFrame, neighbours: DataFrame, keep_center: bool = False) -> DataFrame:
     """Link the far end of every (node, root) link to the node's smallest neighbour."""
-    least = neighbours.groupBy("node").agg(F.min("root").alias("least")).withColumn(
-        "least", F.least("node", "least"))
+    # Stored, so that the join shuffles the links on their own and a node with many can be split.
+    least = stored(neighbours.groupBy("node").agg(F.min("root").alias("least")).withColumn(
+        "least", F.least("node", "least")), "graph-least")
     moved = links.join(least, "node").select(F.col("root").alias("node"), F.col("least").alias("root"))
     if keep_center:
         moved = moved.unionAll(least.select("node", F.col("least").alias("root")))

@@ -3,8 +3,9 @@
 A sketch takes the few runs of five words that hash lowest, numbered by occurrence so that
 repeats count, and keeps them in text order: texts share it only if they agree in wording and in
 order. Documents that share one of several sketches are candidates. In every bucket of candidates
-the most central document leads and the others are aligned with it; those that do not match go on
-among themselves in a finer bucket, told apart by one more sketch, until no two are left together.
+the most central document leads and the others are aligned with it. A bucket whose members then
+all belong together is done; otherwise they go on without the leader in finer buckets, told apart
+by one more sketch, where only documents not yet known to belong together are aligned.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ LEAST_SIMILARITY = 0.8
 #: Sketches per document and shingles per sketch: texts at the least similarity share at least one
 #: sketch with a chance of 1 - (1 - 0.8 ** 4) ** 16, over 99.9 %.
 SKETCHES, SHINGLES_PER_SKETCH = 16, 4
+#: Odd factors that rank the shingles anew for every sketch.
+FACTORS = mix(np.arange(SKETCHES, dtype=np.uint64)) | np.uint64(1)
 #: Shingles times sketches ranked at once.
 CELLS = 1 << 22
 
@@ -42,16 +45,13 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     occurrence[order] = np.arange(len(ranked)) - first
     labelled = mix(shingles + occurrence * GOLDEN)
     taken = min(SHINGLES_PER_SKETCH, len(labelled))
-    result = []
-    for seeds in np.array_split(np.arange(SKETCHES, dtype=np.uint64),
-                                min(SKETCHES, -(-len(labelled) * SKETCHES // CELLS))):
-        ranks = mix(labelled ^ mix(seeds)[:, None])
-        places = np.sort(ranks.argpartition(taken - 1, 1)[:, :taken], 1)
-        total = seeds
-        for place in places.T:
-            total = mix(total + labelled[place])
-        result.append(total)
-    return np.concatenate(result).view(np.int64)
+    rounds = np.array_split(FACTORS[:, None], min(SKETCHES, -(-len(labelled) * SKETCHES // CELLS)))
+    places = np.concatenate([(labelled * factors).argpartition(taken - 1, 1)[:, :taken]
+                             for factors in rounds])
+    total = np.arange(SKETCHES, dtype=np.uint64)
+    for place in np.sort(places, 1).T:
+        total = mix(total + labelled[place])
+    return total.view(np.int64)
 
 
 def aligned(a: np.ndarray, b: np.ndarray) -> float:
@@ -156,18 +156,22 @@ def similar_links(sketched: DataFrame, docs: DataFrame) -> DataFrame:
     buckets = stored(crowded.drop("members").join(weight, "doc_id"), "near-buckets")
     texts = stored(_shingled(docs.join(weight.select("doc_id"), "doc_id", "left_semi")),
                    "near-texts")
+    # Members of a bucket with the same side are known to belong together.
+    buckets = buckets.withColumn("side", F.col("doc_id"))
     links, depth = None, 0
     while True:
         leaders = stored(buckets.groupBy("band", "key").agg(
-            F.max(F.struct("weight", (-F.col("doc_id")).alias("minus"))).alias("top"),
-            F.count(F.lit(1)).alias("members")).filter("members > 1").select(
-                "band", "key", (-F.col("top.minus")).alias("leader")), "near-leaders")
+            F.max(F.struct("weight", (-F.col("doc_id")).alias("minus"), "side")).alias("top"),
+            F.min("side").alias("least"), F.max("side").alias("most"))
+            .filter("least < most").select(
+                "band", "key", (-F.col("top.minus")).alias("leader"),
+                F.col("top.side").alias("leading")), "near-leaders")
         followers = stored(buckets.join(leaders, ["band", "key"]).filter("doc_id != leader"),
                            "near-followers")
         if followers.isEmpty():
             return links if links is not None else followers.selectExpr("doc_id a", "leader b")
-        found = stored(_matching(followers.select("doc_id", "leader").distinct(), texts),
-                       "near-links")
+        found = stored(_matching(followers.filter("side != leading").select("doc_id", "leader")
+                                 .distinct(), texts), "near-links")
         new = found.selectExpr("doc_id a", "leader b")
         links = new if links is None else links.unionAll(new)
         depth += 1
@@ -175,8 +179,11 @@ def similar_links(sketched: DataFrame, docs: DataFrame) -> DataFrame:
             return links
         finer = F.xxhash64("key", F.element_at("sketches", (F.col("band") + depth)
                                                % SKETCHES + 1))
-        buckets = followers.join(found, ["doc_id", "leader"], "left_anti").drop(
-            "leader").withColumn("key", finer)
+        buckets = (followers.join(found.withColumn("matches", F.lit(True)), ["doc_id", "leader"],
+                                  "left")
+                   .withColumn("side", F.when(F.col("matches"), F.col("leading")).otherwise(
+                       F.col("side")))
+                   .drop("leader", "leading", "matches").withColumn("key", finer))
 
 
 def group_near_copies(docs: DataFrame) -> DataFrame:
