@@ -90,6 +90,29 @@ def test_reset_empties_every_table_under_dynamic_overwrite(spark, workdir, setti
     assert {r.n_rows for r in ledger.counts(DATA_TABLES).collect()} == {0}
 
 
+def test_an_interrupted_price_update_is_finished_by_the_next_writer(spark, workdir, monkeypatch):
+    root = workdir + "/ledger"
+    ledger = Ledger(spark, root).create()
+    lines, files = make_inputs(spark, [(FILE_A, dt.datetime(2020, 8, 20), EXPORT)])
+    importer.import_exports(ledger, lines, files, AS_OF)
+    write = Ledger._write
+
+    def stop_halfway(self, name, df, mode, path=None, dynamic=False, count=None):
+        if dynamic:
+            write(self, name, self._empty(name), "overwrite")  # the old months are gone
+            raise InterruptedError
+        write(self, name, df, mode, path, dynamic, count)
+    monkeypatch.setattr(Ledger, "_write", stop_halfway)
+    with pytest.raises(InterruptedError):
+        ledger.replace_partitions("annotations", ledger.table("annotations").withColumn(
+            "notes", F.lit("new")))
+    monkeypatch.undo()
+    assert ledger.table("annotations").count() == 0
+    for _ in range(2):
+        notes = Ledger(spark, root).create().table("annotations").select("notes").collect()
+        assert [row.notes for row in notes] == ["new"] * len(EXPORT)
+
+
 def test_a_second_journal_export_replaces_the_first(spark, workdir, setting):
     setting("spark.sql.sources.partitionOverwriteMode", "dynamic")
     blank = {f.name: None for f in JOURNAL_CSV.fields}

@@ -301,11 +301,8 @@ def parse_trade_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _distinct_texts(s: DataFrame, fields: list[str]) -> DataFrame:
-    texts = None
-    for f in fields:
-        part = s.select(F.col(f).alias("text")).filter(F.col("text").isNotNull())
-        texts = part if texts is None else texts.unionByName(part)
-    return texts.distinct()
+    return (s.select(F.explode(F.array(*fields)).alias("text"))
+            .filter(F.col("text").isNotNull()).distinct())
 
 
 def root_symbol_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,10 @@
 
 Every write is idempotent on its own (each append anti-joins what is stored), so a run that stops
 between writes is repaired by running it again. Updates never overwrite a table while reading it:
-the new partitions are written to a staging folder first and then swapped in with a dynamic
-partition overwrite, touching only the months that changed.
+the new partitions are written in full to a folder of their own first and then swapped in with a
+dynamic partition overwrite, touching only the months that changed. A swap that was interrupted is
+repeated from that folder by the next writer, so no month is lost. A ledger has one writing
+process at a time.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradebook import schemas
-from tradebook.session import delete_path, path_exists
+from tradebook.session import delete_path, list_folders, path_exists, touch
 
 TABLES: dict[str, T.StructType] = {
     "raw_archive": schemas.RAW_ARCHIVE,
@@ -63,15 +65,35 @@ class Ledger:
         self.spark = spark
         self.root = root.rstrip("/")
         self._staged: list[tuple[DataFrame, str]] = []
+        self._checked = False
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def create(self) -> "Ledger":
-        """Open the ledger. Tables come into being with their first write; until then they read
-        as empty tables with their schema."""
+        """Open the ledger for writing and finish what an interrupted writer left.
+
+        Tables come into being with their first write; until then they read as empty tables with
+        their schema.
+        """
+        if not self._checked:
+            self._checked = True
+            self._finish_replacements()
         return self
 
+    def _finish_replacements(self) -> None:
+        """Repeat every swap whose rows were written in full but that was not completed."""
+        for folder in list_folders(self.spark, f"{self.root}/_replacing"):
+            staging = f"{self.root}/_replacing/{folder}"
+            if (path_exists(self.spark, f"{staging}/_SUCCESS")
+                    and not path_exists(self.spark, f"{staging}/_SWAPPED")):
+                self._swap_in(folder.rsplit("-", 1)[0], staging)
+
+    def _swap_in(self, name: str, staging: str) -> None:
+        staged = self.spark.read.schema(TABLES[name]).parquet(staging)
+        self._write(name, staged, "overwrite", dynamic=True)
+        touch(self.spark, f"{staging}/_SWAPPED")
+
     def _empty(self, name: str) -> DataFrame:
         return self.spark.createDataFrame([], TABLES[name])
 
@@ -90,6 +112,7 @@ class Ledger:
 
     def _write(self, name: str, df: DataFrame, mode: str, path: str | None = None,
                dynamic: bool = False, count: Observation | None = None) -> None:
+        self.create()
         df = self._conform(name, df)
         part = PARTITION_COLUMN.get(name)
         if part:
@@ -116,10 +139,9 @@ class Ledger:
         `df` may read the table itself: its rows are first written in full to a staging folder,
         and only then swapped in.
         """
-        staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+        staging = f"{self.root}/_replacing/{name}-{uuid.uuid4().hex[:12]}"
         self._write(name, df, "overwrite", path=staging)
-        staged = self.spark.read.schema(TABLES[name]).parquet(staging)
-        self._write(name, staged, "overwrite", dynamic=True)
+        self._swap_in(name, staging)
         delete_path(self.spark, staging)
 
     def stage(self, df: DataFrame, label: str) -> DataFrame:
@@ -142,17 +164,22 @@ class Ledger:
 
     def checkpoint_path(self, stream: str) -> str:
         """Where a stream that writes this ledger keeps its progress."""
-        return f"{self.root}/_checkpoints/{stream}"
+        return self.path_since_reset(f"_checkpoints/{stream}")
+
+    def path_since_reset(self, name: str) -> str:
+        """A folder that a reset leaves behind: the next one gets a new path."""
+        resets = f"{self.root}/_resets"
+        number = self.spark.read.parquet(resets).count() if path_exists(self.spark, resets) else 0
+        return f"{self.root}/{name}/{number}"
 
     def reset(self) -> None:
-        """Empty the data tables and discard stream progress and the review backlog.
+        """Empty the data tables and start stream progress and the review backlog anew.
 
         The two lookup seeds are kept.
         """
         for name in DATA_TABLES:
             self._write(name, self._empty(name), "overwrite")
-        delete_path(self.spark, f"{self.root}/_checkpoints")
-        delete_path(self.spark, f"{self.root}/review_backlog")
+        self.spark.range(1).write.mode("append").parquet(f"{self.root}/_resets")
 
     def counts(self, names: list[str] | None = None) -> DataFrame:
         """Row counts of the given tables (all by default), one row per table."""

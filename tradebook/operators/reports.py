@@ -208,40 +208,25 @@ def option_trades_with_underlying_close(priced: DataFrame) -> DataFrame:
 def resent_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Base names delivered under two or more paths, and whether all copies are identical.
 
-    Copies are compared line by line with a join on (base name, line number), which spreads the
-    comparison over the lines instead of gathering whole files.
+    Copies are identical when every line number holds the same text in all of them. One
+    aggregation per base name and line number tells, so no file is gathered whole.
     """
     named = files.select("file_path", "received_at",
                          base_name(F.col("file_path")).alias("base_name"))
     groups = (named.groupBy("base_name")
-              .agg(F.count(F.lit(1)).alias("copies"),
-                   F.min(F.struct("received_at", "file_path")).alias("_first"))
-              .filter(F.col("copies") >= 2)
-              .select("base_name", "copies", F.col("_first.file_path").alias("first_path"),
-                      F.col("_first.received_at").alias("first_received")))
-    member = named.join(groups, "base_name", "inner").select("base_name", "file_path",
-                                                            "first_path")
-    l = lines.join(member, "file_path", "inner")
-    first = l.filter(F.col("file_path") == F.col("first_path")).select(
-        "base_name", "line_no", F.col("line").alias("_first_line"))
-    per_file_lines = l.groupBy("base_name", "file_path").agg(F.count(F.lit(1)).alias("_n"))
-    first_n = per_file_lines.join(groups.select("base_name", "first_path"),
-                                  "base_name").filter(F.col("file_path") == F.col("first_path")) \
-        .select("base_name", F.col("_n").alias("_first_n"))
-    matches = (l.join(first, ["base_name", "line_no"], "inner")
-               .filter(F.col("line") == F.col("_first_line"))
-               .groupBy("base_name", "file_path").agg(F.count(F.lit(1)).alias("_m")))
-    per_copy = (member.join(per_file_lines, ["base_name", "file_path"], "left")
-                .join(matches, ["base_name", "file_path"], "left")
-                .join(first_n, "base_name", "left")
-                .withColumn("_same", (F.coalesce(F.col("_n"), F.lit(0))
-                                      == F.coalesce(F.col("_first_n"), F.lit(0)))
-                            & (F.coalesce(F.col("_m"), F.lit(0))
-                               == F.coalesce(F.col("_n"), F.lit(0)))))
-    verdict = per_copy.groupBy("base_name").agg(F.bool_and("_same").alias("identical"))
-    return groups.join(verdict, "base_name", "left").select(
-        "base_name", "copies", "first_path", "first_received",
-        F.coalesce(F.col("identical"), F.lit(False)).alias("identical"))
+              .agg(F.count_distinct("file_path").alias("copies"),
+                   F.min(F.struct("received_at", "file_path")).alias("first"))
+              .filter(F.col("copies") >= 2))
+    paths = named.join(groups, "base_name").select("file_path", "base_name", "copies").distinct()
+    text = F.struct("line")  # compares a missing text like any other
+    differing = (lines.join(paths, "file_path").groupBy("base_name", "line_no", "copies")
+                 .agg(F.count_distinct("file_path").alias("holders"), F.min(text).alias("low"),
+                      F.max(text).alias("high"))
+                 .filter((F.col("holders") < F.col("copies")) | (F.col("low") != F.col("high")))
+                 .select("base_name").distinct().withColumn("differs", F.lit(True)))
+    return groups.join(differing, "base_name", "left").select(
+        "base_name", "copies", F.col("first.file_path").alias("first_path"),
+        F.col("first.received_at").alias("first_received"), F.isnull("differs").alias("identical"))
 
 
 def daily_bars_quality(bars: DataFrame) -> DataFrame:

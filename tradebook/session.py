@@ -41,6 +41,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder, oldest first; none if it does not exist."""
+    fs, p = _fs(spark, path)
+    entries = fs.listStatus(p) if fs.exists(p) else []
+    return [e.getPath().getName() for e in sorted(entries, key=lambda e: e.getModificationTime())]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    fs, p = _fs(spark, path)
+    fs.create(p, True).close()
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created in the same run."""
     fs, p = _fs(spark, path)
