@@ -150,6 +150,27 @@ def test_near_copies_of_copies_stay_linked_whoever_leads(make_docs):
     assert [groups[i] for i in range(len(texts))] == [i - i % 6 for i in range(len(texts))]
 
 
+def test_near_copies_among_many_letters_of_one_form_are_all_found(make_docs):
+    rng = random.Random(8)
+    form, texts, changed = words(rng, 600, 10 ** 6), [], []
+    while len(texts) < 120:
+        # Two letters share two changes and have six of their own: 82 % alike, and at most 79 %
+        # like any other letter, as no more than two changes are at the same places.
+        places = rng.sample(range(1, 119), 14)
+        pair = [set(places[:8]), set(places[:2] + places[8:])]
+        if any(len(own & other) > 2 for own in pair for other in changed):
+            continue
+        for own in pair:
+            text = list(form)
+            for place in own:
+                text[place * 5 + 2] = f"{len(changed) // 2}-{place}"
+            texts.append(" ".join(text))
+        changed += pair
+    groups = {r.doc_id: r.group_id for r in near_dedup.group_near_copies(
+        make_docs(list(enumerate(texts)))).collect()}
+    assert [groups[i] for i in range(len(texts))] == [i - i % 2 for i in range(len(texts))]
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(30)] + [(100, 100 + i) for i in range(1, 40)] + [(7, 7)]
     found = dict(rows_of(components(spark.createDataFrame(edges, "a long, b long")),
