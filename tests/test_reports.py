@@ -70,3 +70,11 @@ def test_approx_quantiles_within_rank_bound(spark):
     for q, c in [(0.5, "p50"), (0.9, "p90"), (0.99, "p99")]:
         rank = vals.index(row[c]) + 1
         assert abs(rank - -(-q * n // 1)) <= 0.01 * n
+
+
+def test_symbols_are_counted_right_for_every_account(spark):
+    trades = spark.range(0, 2 * 19 * 3000).selectExpr(
+        "'Trade' Type", "id % 3000 AccountID", "concat('S', id % (19 * 3000)) Symbol")
+    found = rp.approx_distinct_symbols_by_account(trades)
+    assert found.count() == 3000
+    assert found.filter("trades != 38 or symbols_estimate != 19").count() == 0

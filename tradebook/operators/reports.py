@@ -108,14 +108,17 @@ def late_arrivals(transactions: DataFrame, days: int = 30) -> DataFrame:
             .select("source_file", "line_no", "AccountID", "Date", "received_at", "lag_days"))
 
 
-def approx_distinct_symbols_by_account(transactions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct traded symbols per account (relative error ~rsd)."""
+def approx_distinct_symbols_by_account(transactions: DataFrame) -> DataFrame:
+    """Trades and distinct traded symbols per account.
+
+    The symbols are counted exactly: an estimate that errs by one is far off where they are few.
+    """
     trades = transactions.filter(_is("Type", "trade") & F.col("Symbol").isNotNull()
                                  & (F.col("Symbol") != ""))
-    return (trades.groupBy("AccountID")
-            .agg(F.count(F.lit(1)).alias("trades"),
-                 F.approx_count_distinct("Symbol", rsd).cast("double")
-                 .alias("symbols_estimate")))
+    return (trades.groupBy("AccountID", "Symbol").agg(F.count(F.lit(1)).alias("trades"))
+            .groupBy("AccountID")
+            .agg(F.sum("trades").alias("trades"),
+                 F.count(F.lit(1)).cast("double").alias("symbols_estimate")))
 
 
 def approx_value_quantiles_by_instrument(transactions: DataFrame, accuracy: int = 10000
