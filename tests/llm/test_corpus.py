@@ -88,6 +88,15 @@ def test_mixed_documents_keep_their_text_up_to_the_cut(make_docs):
     assert mixing.mix_documents(docs).columns == docs.columns
 
 
+def test_mixed_documents_lie_in_the_order_of_their_shards_and_places(make_docs):
+    docs = make_docs([(i, f"text {i}", "ab"[i % 2]) for i in range(200)])
+    draws = mixing.draw_mix(docs, shards=4).filter("words = size").collect()
+    dealt = [r.doc_id for r in sorted(draws, key=lambda r: (r.shard, r.place))]
+    mixed = [r.doc_id for r in mixing.mix_documents(docs, shards=4).collect()
+             if r.text == f"text {r.doc_id}"]
+    assert mixed == dealt
+
+
 def test_trigram_queries_lose_no_match():
     # Made-up credentials.
     texts = ['PassWord = "abcdefgh12"', "api_key:short", "token: x token='longenough1'",

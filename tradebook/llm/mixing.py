@@ -149,13 +149,17 @@ def first_words(text: Column, words: Column) -> Column:
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: the input's columns, one row per document and pass that takes words.
 
-    A document taken in part keeps its first words. Rows that repeat a doc_id follow one draw.
+    Rows come shard by shard, each shard in the order of its places, so that neighbours are a
+    random draw from all sources. Large shards are spread over several partitions. A document taken in part keeps its first words. Rows that repeat a doc_id follow one draw.
     Options are those of `draw_mix`.
     """
     draws = (draw_mix(docs, **options).filter("words > 0")
              .select("doc_id", F.col("pass").alias("_pass"), F.col("words").alias("_words"),
-                     (F.col("words") < F.col("size")).alias("_cut"))
+                     (F.col("words") < F.col("size")).alias("_cut"),
+                     F.col("shard").alias("_shard"), F.col("place").alias("_place"))
              .dropDuplicates(["doc_id", "_pass"]))
     text = F.when(F.col("_cut"), first_words(F.col("text"), F.col("_words"))).otherwise(
         F.col("text"))
-    return (docs.join(draws, "doc_id").withColumn("text", text).select(*docs.columns))
+    return (docs.join(draws, "doc_id").withColumn("text", text)
+            .repartitionByRange("_shard", "_place").sortWithinPartitions("_shard", "_place")
+            .select(*docs.columns))
