@@ -38,6 +38,12 @@ def test_exact_copies_ignore_white_space_runs_and_keep_the_smallest_id(make_docs
     assert exact_dedup.drop_copies(docs).columns == docs.columns
 
 
+def test_one_row_of_every_text_stays_whatever_its_id(make_docs):
+    docs = make_docs([(1, "a"), (1, "a"), (1, "c"), (None, "b"), (None, "b"), (2, "a")])
+    assert rows_of(exact_dedup.drop_copies(docs), "doc_id", "text") == sorted(
+        [(1, "a"), (1, "c"), (None, "b")], key=repr)
+
+
 def test_a_text_in_many_partitions_merges_through_every_level(spark):
     docs = spark.range(0, 3000, 1, 40).select(
         F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "same").otherwise(

@@ -9,7 +9,7 @@ repeated in a third of all rows therefore never meets in one task: a merge sees
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradebook.llm.common import SPACES, stored
@@ -36,10 +36,15 @@ def mark_copies(docs: DataFrame) -> DataFrame:
 
     Returns per input row: doc_id, keep_id, group_size, kept, text_sha256.
     """
+    return _marked(docs, F.monotonically_increasing_id()).drop("row")
+
+
+def _marked(docs: DataFrame, row: Column) -> DataFrame:
+    """The verdicts of `mark_copies` with the number of each row, counted from 2^33 a partition."""
     text = F.regexp_replace(F.coalesce("text", F.lit("")), SPACES, " ")
     rows = stored(docs.select(
         "doc_id", F.unhex(F.sha2(text, 256)).alias("digest"), F.xxhash64(text).alias("check"),
-        F.length(text).alias("chars"), F.monotonically_increasing_id().alias("row"))
+        F.length(text).alias("chars"), row.alias("row"))
         .withColumn("run", F.shiftright("row", 33)), "digest-runs")
     width = (rows.agg(F.max("run")).first()[0] or 0) + 1
 
@@ -57,7 +62,7 @@ def mark_copies(docs: DataFrame) -> DataFrame:
         below = levels.pop().select("run", *IDENTITY, parent.alias("parent"))
         verdict = below.join(above, ["parent", *IDENTITY]).drop("parent")
     return (rows.join(verdict, ["run", *IDENTITY])
-            .select("doc_id", F.col("first.doc_id").alias("keep_id"),
+            .select("row", "doc_id", F.col("first.doc_id").alias("keep_id"),
                     F.col("copies").alias("group_size"),
                     (F.col("row") == F.col("first.row")).alias("kept"),
                     F.lower(F.hex("digest")).alias("text_sha256")))
@@ -66,9 +71,8 @@ def mark_copies(docs: DataFrame) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents without exact copies, columns unchanged.
 
-    doc_id identifies a document here: rows repeating one are kept or dropped together, and rows
-    without an id stay.
+    One row of every text stays, also where rows repeat a doc_id or have none.
     """
-    marks = mark_copies(docs).groupBy("doc_id").agg(F.max("kept").alias("kept"))
-    return docs.join(marks.filter(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(
-        *docs.columns)
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "digest-rows")
+    dropped = _marked(rows, F.col("_row")).filter("not kept").select(F.col("row").alias("_row"))
+    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
