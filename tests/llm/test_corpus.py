@@ -103,6 +103,12 @@ def test_mixed_documents_lie_in_the_order_of_their_shards_and_places(make_docs):
     assert mixed == dealt
 
 
+def test_every_row_of_the_mix_follows_its_own_draw(make_docs):
+    docs = make_docs([(None, "a b"), (None, "c"), (1, "d e f"), (1, "g")])
+    mixed = mixing.mix_documents(docs, share=2)
+    assert sorted(r.text for r in mixed.collect()) == sorted(2 * ["a b", "c", "d e f", "g"])
+
+
 def test_trigram_queries_lose_no_match():
     # Made-up credentials.
     texts = ['PassWord = "abcdefgh12"', "api_key:short", "token: x token='longenough1'",

@@ -88,7 +88,8 @@ def _deal_blocks(targets: DataFrame, shards: int, blocks_per_shard: int, seed: i
 
 def draw_mix(docs: DataFrame, weights=WEIGHTS, share: float = SHARE,
              max_passes: int = MAX_PASSES, shards: int = SHARDS,
-             blocks_per_shard: int = BLOCKS_PER_SHARD, seed: int = SEED) -> DataFrame:
+             blocks_per_shard: int = BLOCKS_PER_SHARD, seed: int = SEED,
+             row: Column | None = None) -> DataFrame:
     """Decide how many words of each document every pass of the mix takes, and where they go.
 
     Returns one row per input row and pass: doc_id, row, source, size, source_size, target, pass,
@@ -97,9 +98,11 @@ def draw_mix(docs: DataFrame, weights=WEIGHTS, share: float = SHARE,
     a pass takes nothing, words is 0 and shard null. Null and empty texts have size 0 and take no
     part; a null source is a source like any other; repeated rows are drawn one by one; an empty
     table gives an empty result. Equal inputs give equal draws in every run.
+    `row` numbers the input rows; without it they are numbered here.
     """
+    row = F.monotonically_increasing_id() if row is None else row
     sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
-                               F.monotonically_increasing_id().alias("row")), "mix-sizes")
+                               row.alias("row")), "mix-sizes")
     targets = source_targets(sizes, weights, share, max_passes)
     blocks = F.round(F.col("target") / F.col("budget") * shards * blocks_per_shard)
     targets = targets.withColumn("blocks", F.when(
@@ -150,16 +153,18 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: the input's columns, one row per document and pass that takes words.
 
     Rows come shard by shard, each shard in the order of its places, so that neighbours are a
-    random draw from all sources. Large shards are spread over several partitions. A document taken in part keeps its first words. Rows that repeat a doc_id follow one draw.
+    random draw from all sources. Large shards are spread over several partitions. A document
+    taken in part keeps its first words. Every row follows its own draw, also where rows repeat a
+    doc_id or have none.
     Options are those of `draw_mix`.
     """
-    draws = (draw_mix(docs, **options).filter("words > 0")
-             .select("doc_id", F.col("pass").alias("_pass"), F.col("words").alias("_words"),
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "mix-rows")
+    draws = (draw_mix(rows, row=F.col("_row"), **options).filter("words > 0")
+             .select(F.col("row").alias("_row"), F.col("words").alias("_words"),
                      (F.col("words") < F.col("size")).alias("_cut"),
-                     F.col("shard").alias("_shard"), F.col("place").alias("_place"))
-             .dropDuplicates(["doc_id", "_pass"]))
+                     F.col("shard").alias("_shard"), F.col("place").alias("_place")))
     text = F.when(F.col("_cut"), first_words(F.col("text"), F.col("_words"))).otherwise(
         F.col("text"))
-    return (docs.join(draws, "doc_id").withColumn("text", text)
+    return (rows.join(draws, "_row").withColumn("text", text)
             .repartitionByRange("_shard", "_place").sortWithinPartitions("_shard", "_place")
             .select(*docs.columns))
