@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradebook.llm import (exact_dedup, mixing, near_dedup, packing, quality, secret_scan, substring_dedup,
-                           topk, toxicity, warc)
+from tradebook.llm import (exact_dedup, importance, mixing, near_dedup, packing, quality, repetition,
+                           secret_scan, substring_dedup, topk, toxicity, warc)
 from tradebook.llm.common import read
 from tradebook.session import scratch_dir
 
@@ -108,3 +108,15 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.pack_documents(read(spark, folder, "documents"), tokenizer_file())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset", "context", "step_group")
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of those drawn for it."""
+    drawn = importance.draw_like_target(read(spark, folder, "documents"),
+                                        read(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def repetitive_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How far every document repeats itself, and whether it is kept."""
+    return repetition.judge_repetition(read(spark, folder, "documents")).drop("repeats")
