@@ -24,7 +24,7 @@ SYMBOLS = "#*$%&|<>"
 #: Words of a window that counts towards the base rule, and of a passage that the limits look at.
 WINDOW, PASSAGE = 3, 8
 #: A document fails beyond this share of words in repeated passages, or this longest passage.
-MOST_COVERED, LONGEST = 0.3, 60
+MOST_COVERED, LONGEST = 0.4, 60
 
 #: Base rule: fewer words than this, or more than this percentage of them in repeated windows.
 LEAST_WORDS, MOST_REPEATED = 50, 50
