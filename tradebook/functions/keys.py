@@ -10,29 +10,34 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tradebook.schemas import KEY_COLUMNS, TYPED_FIELD_TYPES
+from tradebook.schemas import KEY_COLUMNS
 
 
-def render_value(c: Column, dtype: T.DataType) -> Column:
+def render_value(c: Column) -> Column:
     """A typed value as text: timestamps `yyyy-MM-dd HH:mm:ss`, dates `yyyy-MM-dd`, decimals
     plainly with their scale, text as is."""
     # A cast, unlike `date_format`, keeps zone-less times out of the session's time zone.
     return c.cast("string")
 
 
-def _piece(c: Column, dtype: T.DataType) -> Column:
-    text = render_value(c, dtype)
+def _piece(c: Column) -> Column:
+    text = render_value(c)
     return F.when(c.isNull(), F.lit("~")).otherwise(
         F.concat(F.length(text).cast("string"), F.lit(":"), text))
 
 
 def key_text(columns: list[str] | None = None) -> Column:
     """The length-prefixed rendering of the duplicate key; `~` stands for NULL."""
-    columns = columns or KEY_COLUMNS
-    types = {"AccountID": T.StringType(), **TYPED_FIELD_TYPES}
-    return F.concat(*[_piece(F.col(c), types[c]) for c in columns])
+    return F.concat(*[_piece(F.col(c)) for c in columns or KEY_COLUMNS])
+
+
+def key_id(values: list[Column]) -> Column:
+    """Sixteen bytes that stand for a whole key, so that joins need not compare its fields.
+
+    Equal keys, NULL matching NULL, have equal ids.
+    """
+    return F.unhex(F.md5(F.concat(*[_piece(value) for value in values])))
 
 
 def transaction_id(occurrence: Column) -> Column:

@@ -5,6 +5,7 @@
 | raw_archive  | one export record, text unchanged   | partitioned by trade_month | append              |
 | transactions | one typed transaction with its id   | partitioned by trade_month | append              |
 | annotations  | one journal row per transaction     | partitioned by trade_month | append, partition rewrite |
+| key_holders  | one valid record of any file        | partitioned by trade_month | append              |
 | rejects      | one quarantined record and reason   | flat                       | append              |
 | import_log   | one imported file                   | flat                       | append, last        |
 | import_runs  | one stage count of one import run   | flat                       | append              |
@@ -23,6 +24,7 @@ process at a time.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +37,7 @@ TABLES: dict[str, T.StructType] = {
     "raw_archive": schemas.RAW_ARCHIVE,
     "transactions": schemas.TRANSACTIONS,
     "annotations": schemas.ANNOTATIONS,
+    "key_holders": schemas.KEY_HOLDERS,
     "rejects": schemas.REJECTS,
     "import_log": schemas.IMPORT_LOG,
     "import_runs": schemas.IMPORT_RUNS,
@@ -47,12 +50,13 @@ PARTITION_COLUMN = {
     "raw_archive": "trade_month",
     "transactions": "trade_month",
     "annotations": "trade_month",
+    "key_holders": "trade_month",
     "edit_log": "bucket",
 }
 
 # Tables a reset empties; the two lookup seeds are kept.
-DATA_TABLES = ["raw_archive", "transactions", "annotations", "rejects", "import_log",
-               "import_runs", "edit_log"]
+DATA_TABLES = ["raw_archive", "transactions", "annotations", "key_holders", "rejects",
+               "import_log", "import_runs", "edit_log"]
 
 # Number of hash buckets of the edit log; an edit's bucket comes from its export line.
 EDIT_BUCKETS = 64
@@ -133,15 +137,22 @@ class Ledger:
         """Replace a whole flat table. `df` must not read the same table."""
         self._write(name, df, "overwrite")
 
-    def replace_partitions(self, name: str, df: DataFrame) -> None:
+    def replace_partitions(self, name: str, df: DataFrame, values: Collection = ()) -> None:
         """Replace the partitions present in `df` with its rows; other partitions are untouched.
 
         `df` may read the table itself: its rows are first written in full to a staging folder,
-        and only then swapped in.
+        and only then swapped in. Partitions of `values` without a row in `df` are emptied. A flat
+        table is replaced as a whole.
         """
         staging = f"{self.root}/_replacing/{name}-{uuid.uuid4().hex[:12]}"
         self._write(name, df, "overwrite", path=staging)
         self._swap_in(name, staging)
+        part = PARTITION_COLUMN.get(name)
+        if values and part:
+            left = self.spark.read.schema(TABLES[name]).parquet(staging).select(part).distinct()
+            for value in set(values) - {row[0] for row in left.collect()}:
+                self._empty(name).drop(part).write.mode("overwrite").parquet(
+                    f"{self.path(name)}/{part}={value}")
         delete_path(self.spark, staging)
 
     def stage(self, df: DataFrame, label: str) -> DataFrame:

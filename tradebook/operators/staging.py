@@ -61,14 +61,14 @@ def scan_export_folder(lines: DataFrame, glob: str = DEFAULT_GLOB) -> DataFrame:
                     "records"))
 
 
-def parse_records(lines: DataFrame) -> DataFrame:
+def parse_records(lines: DataFrame, with_header: bool = False) -> DataFrame:
     """Parse each record line (every line after the header) into sixteen text fields.
 
     Keeps the source columns, renames `file_path` to `source_file` and adds `n_fields` and
     `_vals`, the array of all field values. Missing fields are NULL and fields after the
-    sixteenth are dropped.
+    sixteenth are dropped. `with_header` keeps the header line as if it were a record.
     """
-    records = (lines.filter(F.col("line_no") > 1)
+    records = ((lines if with_header else lines.filter(F.col("line_no") > 1))
                .withColumnRenamed("file_path", "source_file")
                .withColumn("_vals", F.transform(csv_raw_fields(F.col("line")), csv_field_value)))
     extra = [c for c in records.columns if c not in ("source_file", "line_no", "line", "_vals")]

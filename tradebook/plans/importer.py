@@ -4,7 +4,8 @@
 ledger yields, as one lazy plan (one scan, one shuffle on the duplicate key). `import_exports`
 is the stateful form that keeps a `Ledger`: it stages the batch once to a table, then appends
 rejects, raw records, transactions and annotations, prices new candidates and logs the files,
-each write anti-joined against what is stored so that any rerun is harmless.
+each write anti-joined against what is stored so that any rerun is harmless. `withdraw_exports` is
+its reverse.
 """
 
 from __future__ import annotations
@@ -31,10 +32,11 @@ from tradebook.operators.staging import (
     parse_records,
     stamp_import,
     trade_month,
+    typed_fields,
     valid_records,
     validate_export,
 )
-from tradebook.functions import parse_trade_time
+from tradebook.functions import key_id, parse_trade_time
 from tradebook.functions.parse import wall_clock
 from tradebook.sources.exports import file_listing, lines_with_arrival
 
@@ -102,29 +104,51 @@ def _n(obs: Observation) -> int:
     return int(obs.get.get("n", 0) or 0)
 
 
+def staged_records(lines: DataFrame, new_files: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Every line of the new files, parsed, validated and stamped, with its month and key ids.
+
+    The header line stays, with the reason `header`, so that one pass over the lines also gives the
+    size of every file.
+    """
+    records = parse_records(lines_with_arrival(lines, new_files), with_header=True)
+    stamped = stamp_import(validate_export(records), as_of)
+    return stamped.select(
+        "*", trade_month(parse_trade_time(F.col("Date"))).alias("trade_month"),
+        key_id([F.col(c) for c in RAW_KEY]).alias("raw_id"),
+        key_id([F.col("AccountID"), *typed_fields()]).alias("key_id")).withColumn(
+        "reason", F.when(F.col("line_no") == 1, F.lit("header")).otherwise(F.col("reason")))
+
+
+def _arrived_before(files: DataFrame, logged: DataFrame) -> bool:
+    """Whether one of the files arrived before a file that is already in the import log."""
+    first = files.agg(F.min("received_at")).first()[0]
+    last = logged.agg(F.max("received_at")).first()[0]
+    return first is not None and last is not None and first <= last
+
+
 def import_exports(ledger: Ledger, lines: DataFrame, files: DataFrame, as_of: dt.datetime,
                    bars: DataFrame | None = None, glob: str = DEFAULT_GLOB,
                    progress: Callable[[str, int], None] | None = None) -> dict[str, int]:
     """Import every matching file not yet in the import log; returns the stage counts.
 
-    Order of writes: rejects, raw archive, transactions, annotations, prices, import log (last,
-    so a file is only marked done once everything else is stored), run counts. `progress`, if
-    given, is called with each stage's name and count right after its write.
+    Order of writes: rejects, key holders, raw archive, transactions, annotations, prices, import
+    log (last, so a file is only marked done once everything else is stored), run counts. The lines
+    are read once. A file that arrived before one imported earlier takes over the keys they share,
+    so the order of imports does not matter. `progress`, if given, is called with each stage's name
+    and count right after its write.
     """
     report = progress or (lambda stage, n: None)
     spark = ledger.spark
     clock = _clock(as_of)
-    logged = ledger.table("import_log").select("file_path")
-    new_files = matching_files(files, glob).join(logged, "file_path", "left_anti")
-    batch_lines = lines.join(new_files.select("file_path"), "file_path", "left_semi")
+    logged = ledger.table("import_log")
+    new_files = matching_files(files, glob).join(logged.select("file_path"), "file_path", "left_anti")
 
     # Parse and validate once; every later step reads this written table.
-    staged_df, staged_obs = _counted(validated_records(batch_lines, new_files, as_of, glob),
-                                     "staged")
-    staged = ledger.stage(staged_df, "records")
+    staged = ledger.stage(staged_records(lines, new_files, as_of), "records")
+    rejected = F.col("reason").isNotNull() & (F.col("line_no") > 1)
 
     stored_rejects = ledger.table("rejects").select("source_file", "line_no")
-    new_rejects = (staged.filter(F.col("reason").isNotNull())
+    new_rejects = (staged.filter(rejected)
                    .join(stored_rejects, ["source_file", "line_no"], "left_anti")
                    .select("source_file", "line_no", "reason", "line",
                            clock.alias("rejected_at")))
@@ -132,31 +156,34 @@ def import_exports(ledger: Ledger, lines: DataFrame, files: DataFrame, as_of: dt
     ledger.append("rejects", new_rejects, rej_obs)
     report("rejected", _n(rej_obs))
 
-    valid = valid_records(staged).withColumn(
-        "trade_month", trade_month(parse_trade_time(F.col("Date"))))
+    valid = valid_records(staged)
     months = _months(valid)
+    held = _in_months(ledger.table("key_holders"), months).select("source_file", "line_no")
+    ledger.append("key_holders", valid.join(held, ["source_file", "line_no"], "left_anti"))
 
-    raw_first = first_file_rows(valid, RAW_KEY).drop("occurrence")
-    raw_new = unseen_rows(raw_first, _in_months(ledger.table("raw_archive"), months), RAW_KEY)
+    raw_new = unseen_rows(first_file_rows(valid, ["raw_id"]),
+                          _in_months(ledger.table("raw_archive"), months), ["raw_id"])
     raw_obs = Observation("archived")
     ledger.append("raw_archive", raw_new, raw_obs)
     report("archived", _n(raw_obs))
 
-    typed = normalize_transactions(valid)
-    txn_first = with_transaction_ids(first_file_rows(typed, TYPED_KEY))
-    txn_new = unseen_rows(txn_first, _in_months(ledger.table("transactions"), months),
-                          TYPED_KEY)
+    txn_new = unseen_rows(first_file_rows(valid, ["key_id"]),
+                          _in_months(ledger.table("transactions"), months), ["key_id"])
     txn_obs = Observation("added")
-    ledger.append("transactions", txn_new, txn_obs)
+    ledger.append("transactions", with_transaction_ids(normalize_transactions(txn_new)), txn_obs)
     report("added", _n(txn_obs))
 
+    if _arrived_before(new_files, logged):
+        recount_keys(ledger, months)
     seeded = seed_annotations(ledger, as_of, months)
     report("seeded", seeded)
     priced = enrich_prices(ledger, bars, months) if bars is not None else 0
     report("priced", priced)
 
-    listing = file_listing(batch_lines)
+    listing = file_listing(staged.withColumnRenamed("source_file", "file_path"))
+    counted = Observation("staged")
     log_rows = (new_files.join(listing, "file_path", "inner")
+                .observe(counted, F.sum(F.col("records")).alias("n"))
                 .select("file_path", "received_at", "size_bytes", "lines",
                         clock.alias("imported_at")))
     files_obs = Observation("files")
@@ -165,7 +192,7 @@ def import_exports(ledger: Ledger, lines: DataFrame, files: DataFrame, as_of: dt
     ledger.drop_staged(staged)
 
     counts = {
-        "files": _n(files_obs), "staged": _n(staged_obs), "rejected": _n(rej_obs),
+        "files": _n(files_obs), "staged": _n(counted), "rejected": _n(rej_obs),
         "archived": _n(raw_obs), "added": _n(txn_obs), "seeded": seeded, "priced": priced,
     }
     counts["duplicates"] = counts["staged"] - counts["rejected"] - counts["added"]
@@ -175,6 +202,62 @@ def import_exports(ledger: Ledger, lines: DataFrame, files: DataFrame, as_of: dt
     return counts
 
 
+def recount_keys(ledger: Ledger, months: list, without: DataFrame | None = None) -> None:
+    """Let the first file that holds a key supply its rows, in the given trade months.
+
+    All holders of a key agree in every field of it, so any stored row of the key has the values of
+    the rows that its first holder supplies. Files listed in `without` (`source_file`) hold nothing.
+    Annotations of transactions that moved to another line or vanished go; the caller seeds anew.
+    """
+    holders = _in_months(ledger.table("key_holders"), months)
+    if without is not None:
+        holders = holders.join(without, "source_file", "left_anti")
+    for table, key in [("raw_archive", "raw_id"), ("transactions", "key_id")]:
+        first = first_file_rows(holders.select("source_file", "line_no", "received_at", key), [key])
+        stored = _in_months(ledger.table(table), months)
+        values = stored.drop(*first.drop(key).columns).dropDuplicates([key])
+        rows = values.join(first, key)
+        rows = with_transaction_ids(rows) if table == "transactions" else rows
+        ledger.replace_partitions(table, rows, months)
+    lines = ["source_file", "line_no", "trade_month"]
+    txns = _in_months(ledger.table("transactions"), months).select(
+        F.col("id").alias("convertID"), *lines)
+    kept = _in_months(ledger.table("annotations"), months).join(txns, ["convertID", *lines],
+                                                                "left_semi")
+    ledger.replace_partitions("annotations", kept, months)
+
+
+def withdraw_exports(ledger: Ledger, files: DataFrame, as_of: dt.datetime,
+                     bars: DataFrame | None = None) -> int:
+    """Take imported files (`file_path`) back out, as if they had never arrived.
+
+    A key that another imported file holds passes to the first of these; the others vanish. Moved
+    transactions get a fresh annotation with the edits logged for their new line, and prices if
+    `bars` are given. The log forgets the files last, so a withdrawal that stopped can be repeated.
+    Returns the number of files withdrawn; files that were never imported change nothing.
+    """
+    log = ledger.table("import_log")
+    gone = ledger.stage(log.join(files.select("file_path"), "file_path", "left_semi")
+                        .select(F.col("file_path").alias("source_file")), "withdrawn")
+    number = gone.count()
+    if number:
+        held = ledger.table("key_holders").join(gone, "source_file", "left_semi")
+        months = _months(held)
+        if months:
+            recount_keys(ledger, months, gone)
+            seed_annotations(ledger, as_of, months)
+            if bars is not None:
+                enrich_prices(ledger, bars, months)
+            ledger.replace_partitions("key_holders", _in_months(
+                ledger.table("key_holders"), months).join(gone, "source_file", "left_anti"), months)
+        ledger.replace_partitions("rejects", ledger.table("rejects").join(
+            gone, "source_file", "left_anti"))
+        ledger.replace_partitions("import_log", ledger.table("import_log").join(
+            gone, F.col("file_path") == F.col("source_file"), "left_anti"))
+    ledger.drop_staged(gone)
+    return number
+
+
 def seed_annotations(ledger: Ledger, as_of: dt.datetime, months: list | None = None) -> int:
     """Give each stored transaction without an annotation its annotation row.
 

@@ -71,14 +71,22 @@ RAW_ARCHIVE = _struct(
     [("source_file", T.StringType()), ("line_no", T.IntegerType()), ("AccountID", T.StringType()),
      ("ImportDate", T.TimestampNTZType())]
     + [(f, T.StringType()) for f in FIELDS]
-    + [("trade_month", T.DateType())])
+    + [("received_at", T.TimestampNTZType()), ("raw_id", T.BinaryType()),
+       ("trade_month", T.DateType())])
 
 TRANSACTIONS = _struct(
     [("id", T.StringType()), ("source_file", T.StringType()), ("line_no", T.IntegerType()),
      ("occurrence", T.IntegerType()), ("AccountID", T.StringType()),
      ("ImportDate", T.TimestampNTZType())]
     + [(f, TYPED_FIELD_TYPES[f]) for f in FIELDS]
-    + [("trade_month", T.DateType())])
+    + [("received_at", T.TimestampNTZType()), ("key_id", T.BinaryType()),
+       ("trade_month", T.DateType())])
+
+# Every valid record of every imported file, later copies included, with the ids of its text and of
+# its typed key.
+KEY_HOLDERS = _struct([("source_file", T.StringType()), ("line_no", T.IntegerType()),
+                       ("received_at", T.TimestampNTZType()), ("raw_id", T.BinaryType()),
+                       ("key_id", T.BinaryType()), ("trade_month", T.DateType())])
 
 ANNOTATIONS = _struct([
     ("id", T.StringType()), ("convertID", T.StringType()), ("source_file", T.StringType()),

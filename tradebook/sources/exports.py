@@ -2,7 +2,7 @@
 
 Everything downstream works on that shape. It comes either from a lines table or from a real drop
 folder of CSV files: each file is read whole (an export is bounded by the broker's export size),
-split on its line breaks and numbered, with its modification time as the arrival time.
+split on its line breaks and numbered, with its modification time (UTC) as the arrival time.
 """
 
 from __future__ import annotations
@@ -37,12 +37,21 @@ def _relative_path(folder: str) -> Column:
     return F.element_at(F.split(F.url_decode(encoded), "\\Q" + root + "\\E", 2), -1)
 
 
+def _utc_clock(moment: Column) -> Column:
+    """A moment as zone-less UTC time in whole milliseconds, whatever the session's zone.
+
+    A cast would read the session's clock, which shows the same hour twice when summer time ends.
+    """
+    since = F.make_dt_interval(secs=(F.unix_millis(moment) / 1000).cast("decimal(18,6)"))
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since
+
+
 def _split_files(files: DataFrame, folder: str) -> DataFrame:
     """Whole-file rows to numbered lines; a trailing line break ends the last line."""
     body = F.regexp_replace(F.col("value"), r"(\r\n|\n)$", "")
     return (files.select(
         _relative_path(folder).alias("file_path"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+        _utc_clock(F.col("_metadata.file_modification_time")).alias("received_at"),
         F.posexplode(F.split(body, r"\r\n|\n", -1)).alias("pos", "line"))
         .select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line",
                 "received_at"))
@@ -63,7 +72,7 @@ def stream_export_folder(spark: SparkSession, folder: str, glob: str = DEFAULT_G
 
 
 def file_listing(lines: DataFrame) -> DataFrame:
-    """Per file: line count and byte size, counting a CRLF after every line."""
+    """Per file: lines, records (without the header) and size, counting a CRLF after every line."""
     return (lines.groupBy("file_path")
-            .agg(F.count(F.lit(1)).alias("lines"),
+            .agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("line_no") > 1).alias("records"),
                  F.sum(F.octet_length("line") + 2).cast("long").alias("size_bytes")))
