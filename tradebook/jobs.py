@@ -30,6 +30,7 @@ from tradebook.functions import (
 from tradebook.functions.parse import wall_clock
 from tradebook.ledger import Ledger
 from tradebook.operators import annotations as ann
+from tradebook.operators import audits, holdings
 from tradebook.operators import journal as jr
 from tradebook.operators import reports as rp
 from tradebook.operators.dedupe import RAW_KEY, TYPED_KEY, identical_fills, key_not_stored
@@ -44,12 +45,13 @@ from tradebook.operators.staging import (
 from tradebook.plans import importer
 from tradebook.schemas import FIELDS, TRANSACTION_REPORT_COLUMNS
 from tradebook.session import scratch_dir
-from tradebook.sources.seeds import normalize_line_breaks
+from tradebook.sources.seeds import normalize_line_breaks, read_strategies_csv, read_variables_csv
 from tradebook.sources.tables import InputTables
 
 AS_OF = dt.datetime(2025, 9, 1)
 SECOND_BATCH_FROM = dt.datetime(2024, 7, 1)
 EXPIRY_WEEK_OF = dt.date(2024, 6, 14)
+HOLDINGS_UNTIL = dt.date(2024, 12, 31)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -241,6 +243,57 @@ def load_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     return led.table("strategies")
 
 
+def load_seed_files(ledger: Ledger, variables_csv: str, strategies_csv: str) -> None:
+    """Replace both lookup tables by their CSV seed files.
+
+    Strategy names are checked before anything is written; if one is missing or repeated, both
+    tables stay as they were.
+    """
+    strategies = checked_strategies(read_strategies_csv(ledger.spark, strategies_csv))
+    ledger.overwrite("variables", read_variables_csv(ledger.spark, variables_csv))
+    ledger.overwrite("strategies", strategies)
+
+
+def lookup_rows(ledger: Ledger) -> DataFrame:
+    """The rows of both lookup tables with the name of their table; other columns are NULL."""
+    tables = [ledger.table(name).select(F.lit(name).alias("table_name"), "*")
+              for name in ("variables", "strategies")]
+    return tables[0].unionByName(tables[1], allowMissingColumns=True)
+
+
+def withdraw_exports(spark: SparkSession, data_dir: str, folder: str = "resend") -> DataFrame:
+    """Import every file, then take back those below a folder of the given name; what is left."""
+    led, t, _ = imported_ledger(spark, data_dir, with_bars=False)
+    folders = F.split(F.col("file_path"), "/")
+    inside = F.array_contains(F.slice(folders, 1, F.size(folders) - 1), folder)
+    importer.withdraw_exports(led, t.export_files.filter(inside), AS_OF)
+    return _report_columns(led.table("transactions"))
+
+
+def incomplete_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files to download again, because other files show trades that they lack."""
+    led, _, _ = imported_ledger(spark, data_dir, with_bars=False)
+    return audits.incomplete_exports(led)
+
+
+def unapplied_journal_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand edits that reach no transaction of a full import, each with its reason."""
+    led, t, _ = imported_ledger(spark, data_dir, with_bars=False)
+    return audits.unapplied_edits(led, t.journal_edits, t.export_lines)
+
+
+def ledger_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a ledger with everything there is; the rows and filled values of every column."""
+    led, t, _ = imported_ledger(spark, data_dir)
+    importer.apply_journal_edits(led, t.journal_edits, AS_OF)
+    led.overwrite("variables", t.vocabulary)
+    try:
+        led.overwrite("strategies", checked_strategies(t.strategies))
+    except ValueError:
+        pass  # Strategies with unusable names are not loaded; the report shows the table empty.
+    return audits.fill_report(led)
+
+
 def write_journal_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the merged journal as CSV, one folder per account; the rows read back."""
     from tradebook.sinks import read_journal_csv, write_journal_csv
@@ -523,6 +576,24 @@ def account_export_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.account_export_coverage(scan_export_folder(t.export_lines), t.export_files)
 
 
+def realized_share_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gain of every share sale per purchase it closes, oldest first."""
+    return holdings.realized_share_gains(transactions(InputTables(spark, data_dir)))
+
+
+def option_results_at_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each opening option trade would have made if held to expiry."""
+    t = InputTables(spark, data_dir)
+    return holdings.option_results_at_expiry(transactions(t), t.daily_bars)
+
+
+def month_end_share_holdings(spark: SparkSession, data_dir: str, until: dt.date = HOLDINGS_UNTIL
+                             ) -> DataFrame:
+    """The shares each account holds at every month end, with their market value."""
+    t = InputTables(spark, data_dir)
+    return holdings.month_end_share_holdings(transactions(t), t.daily_bars, until)
+
+
 def price_coverage_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     t = InputTables(spark, data_dir)
     txns = transactions(t)

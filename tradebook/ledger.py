@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradebook import schemas
+from tradebook.operators.annotations import price_candidates
+from tradebook.operators.journal import merged_journal
 from tradebook.session import delete_path, list_folders, path_exists, touch
 
 TABLES: dict[str, T.StructType] = {
@@ -110,6 +112,18 @@ class Ledger:
             return self._empty(name)
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
+    def register_views(self) -> None:
+        """Make every table, `price_candidates` and `merged_journal` readable by name in SQL.
+
+        The names are temporary views of the session. They show the tables as they are now; call
+        this again after a table was written for the first time.
+        """
+        for name in TABLES:
+            self.table(name).createOrReplaceTempView(name)
+        txns, anns = self.table("transactions"), self.table("annotations")
+        price_candidates(txns, anns).createOrReplaceTempView("price_candidates")
+        merged_journal(txns, anns).createOrReplaceTempView("merged_journal")
+
     def _conform(self, name: str, df: DataFrame) -> DataFrame:
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
                            for f in TABLES[name].fields])

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradebook.session import checkpoint_root
+
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add the 1-based place of each row in a total order.
@@ -14,6 +16,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     offsets, one row per partition, are combined in one place; the rows themselves stay spread
     over the cluster. `order` must be total (end with a unique key) for positions to be stable.
     """
+    checkpoint_root(df.sparkSession)
     ranked = (df.orderBy(*order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id())

@@ -19,9 +19,13 @@ def read_variables_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_strategies_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A strategy CSV whose quoted fields hold line breaks (CRLF and LF mixed)."""
+    """A strategy CSV whose quoted fields hold line breaks (CRLF and LF mixed).
+
+    A field with nothing or `\\N` in it is NULL; `""` is empty text.
+    """
     return (spark.read.schema(STRATEGIES).option("header", "true").option("multiLine", "true")
-            .option("escape", '"').csv(path))
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+            .option("escape", '"').option("nullValue", "\\N").option("maxCharsPerColumn", "-1").csv(path))
 
 
 def normalize_line_breaks(df: DataFrame) -> DataFrame:
