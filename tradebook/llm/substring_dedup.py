@@ -8,8 +8,9 @@ agree on them without asking each other.
 
 Every window of words picks one name out of its inside, the lowest-hashed of the highest level.
 Equal windows pick equal names, so only windows whose name occurs twice in the corpus can be
-repeats. Those are compared by their own hashes, and each one that starts earlier elsewhere marks
-its words.
+repeats. The name also says where a window is compared: neighbouring windows mostly share theirs, so
+a passage travels and is judged as one piece. There windows are compared by their own hashes, and
+each one that starts earlier elsewhere marks its words.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from tradebook.llm.common import stored, text_slices
 from tradebook.llm.wordhash import hash_words, mix, windows
 
 WINDOW = 20
-ROUNDS = 3
+ROUNDS = 5
 #: Text named at once, and windows compared by one task.
 SLICE_BYTES = 2 << 20
 BUCKET_WINDOWS = 1 << 20
@@ -129,14 +130,14 @@ def _summaries(docs: DataFrame, window: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, n_words long, whole long, names array<long>")
 
 
-def _first_seen(hashes, checks, docs, starts):
-    """Order windows by hash and place; for each, whether an equal one comes earlier."""
-    order = np.lexsort((starts, docs, checks, hashes))
-    hashes, checks, docs, starts = (x[order] for x in (hashes, checks, docs, starts))
-    new = np.append(True, (hashes[1:] != hashes[:-1]) | (checks[1:] != checks[:-1]))[:len(order)]
+def _first_seen(hashes, docs, starts, *others):
+    """Order windows by hash and place; whether an equal one comes earlier is the last column."""
+    order = np.lexsort((starts, docs, hashes))
+    hashes, docs, starts, *others = (x[order] for x in (hashes, docs, starts, *others))
+    new = np.append(True, hashes[1:] != hashes[:-1])[:len(order)]
     first = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
     repeated = (docs != docs[first]) | (starts != starts[first])
-    return hashes, checks, docs, starts, repeated
+    return hashes, docs, starts, *others, repeated
 
 
 def _by_document(docs: np.ndarray, starts: np.ndarray):
@@ -147,28 +148,29 @@ def _by_document(docs: np.ndarray, starts: np.ndarray):
         found) else []
 
 
-ROUTED = "bucket long, doc_id long, hashes binary, checks binary, docs binary, starts binary"
+ROUTED = "bucket long, doc_id long, hashes binary, docs binary, starts binary"
 
 
 def _candidate_windows(docs: DataFrame, buckets: int, window: int) -> DataFrame:
-    """Windows that may be repeats, by hash bucket.
+    """Windows that may be repeats, by the bucket of their name.
 
-    Of equal windows held together only the first is sent on. The others are repeats already; they
+    `names` lists the shared names of a text with the number of buckets each of them fills; windows
+    of a name that fills several are dealt to them by their own hash. Of equal windows held together only the first is sent on. The others are repeats already; they
     travel in rows with a doc_id, spread over the buckets.
     """
     def route(parts: list[tuple]) -> pa.RecordBatch:
-        hashes, checks, ids, starts, repeated = _first_seen(*map(np.concatenate, zip(*parts)))
+        hashes, ids, starts, keys, repeated = _first_seen(*map(np.concatenate, zip(*parts)))
         found, places = _by_document(ids[repeated], starts[repeated])
         rows = [{"bucket": int(doc) % buckets, "doc_id": int(doc), "starts": place}
                 for doc, place in zip(found, places)]
-        bucket = (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+        bucket = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
         # In the order of the text, documents and starts compress well.
         order = np.lexsort((starts, ids, bucket))
         order = order[~repeated[order]]
-        columns = [x[order] for x in (hashes, checks, ids, starts)]
+        columns = [x[order] for x in (hashes, ids, starts)]
         numbers, first = np.unique(bucket[order], return_index=True)
         pieces = zip(*(np.split(x, first[1:]) for x in columns))
-        rows += [dict(zip(("bucket", "hashes", "checks", "docs", "starts"),
+        rows += [dict(zip(("bucket", "hashes", "docs", "starts"),
                           (int(number), *(x.tobytes() for x in piece))))
                  for number, piece in zip(numbers, pieces)]
         return pa.RecordBatch.from_pylist(rows, routed)
@@ -179,13 +181,16 @@ def _candidate_windows(docs: DataFrame, buckets: int, window: int) -> DataFrame:
             for part in text_slices(batch, 1, SLICE_BYTES):
                 words, bounds = hash_words(part.column(1))
                 at, owner = _window_starts(bounds, window)
-                shared = np.unique(part.column(2).flatten().to_numpy())
-                picked = np.isin(anchors(words, at, window)[0].view(np.int64), shared)
-                at, owner = at[picked], owner[picked]
-                parts.append((windows(words, window)[at] if len(at) else np.empty(0, np.uint64),
-                              (windows(words, window, 1)[at] if len(at) else np.empty(0, "u8"))
-                              .astype(np.uint32), part.column(0).to_numpy()[owner],
-                              (at - bounds[owner]).astype(np.int32)))
+                shared, fills = (column.to_numpy() for column in part.column(2).flatten().flatten())
+                shared, first = np.unique(shared, return_index=True)
+                names = anchors(words, at, window)[0].view(np.int64)
+                picked = np.isin(names, shared)
+                at, owner, names = at[picked], owner[picked], names[picked]
+                hashes = windows(words, window)[at] if len(at) else np.empty(0, np.uint64)
+                # A window's own part of its name's buckets, 0 for all but very common names.
+                own = hashes % fills[first][np.searchsorted(shared, names)].astype(np.uint64)
+                parts.append((hashes, part.column(0).to_numpy()[owner],
+                              (at - bounds[owner]).astype(np.int32), mix(names.view(np.uint64) + own)))
                 held += len(at)
                 if held >= BUCKET_WINDOWS:
                     yield route(parts)
@@ -195,7 +200,7 @@ def _candidate_windows(docs: DataFrame, buckets: int, window: int) -> DataFrame:
 
     binary = pa.binary()
     routed = pa.schema([("bucket", pa.int64()), ("doc_id", pa.int64()), ("hashes", binary),
-                        ("checks", binary), ("docs", binary), ("starts", binary)])
+                        ("docs", binary), ("starts", binary)])
     return docs.mapInArrow(run, ROUTED)
 
 
@@ -203,10 +208,10 @@ def _repeats(table: pa.Table) -> pa.Table:
     """The repeats of one bucket: doc_id and the starts of its repeated windows."""
     known = table.filter(table.column("doc_id").is_valid()).select(["doc_id", "starts"])
     rest = table.filter(table.column("doc_id").is_null())
-    kinds = {"hashes": np.uint64, "checks": np.uint32, "docs": np.int64, "starts": np.int32}
+    kinds = {"hashes": np.uint64, "docs": np.int64, "starts": np.int32}
     columns = [np.frombuffer(b"".join(rest.column(name).to_pylist()), kind)
                for name, kind in kinds.items()]
-    _, _, docs, starts, repeated = _first_seen(*columns)
+    _, docs, starts, repeated = _first_seen(*columns)
     found, places = _by_document(docs[repeated], starts[repeated])
     return pa.concat_tables([known, pa.table([pa.array(found, pa.int64()),
                                               pa.array(places, pa.binary())], known.schema.names)
@@ -259,9 +264,11 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         "doc_id", F.explode("names").alias("name"))
     # Stored, so that the join shuffles on its own and a name found everywhere can be split.
     shared = stored(picked.groupBy("name").agg(F.count(F.lit(1)).alias("places"))
-                    .filter("places > 1").select("name"), "repeat-shared")
+                    .filter("places > 1").select("name", (F.floor(
+                        F.col("places") * window / BUCKET_WINDOWS) + 1).cast("int").alias("fills")),
+                    "repeat-shared")
     names = picked.join(shared, "name").groupBy("doc_id").agg(
-        F.collect_set("name").alias("names"))
+        F.collect_set(F.struct("name", "fills")).alias("names"))
     total = known.agg(F.sum("n_words")).first()[0] or 0
     windows_by_bucket = _candidate_windows(texts.join(names, "doc_id").select(
         "doc_id", "text", "names"), total // BUCKET_WINDOWS + 1, window)
