@@ -3,16 +3,20 @@
 import collections
 import hashlib
 import math
+import os
 import random
 import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from tradebook.llm import hard_negatives, importance, repetition
+from tradebook.llm import exact_dedup, hard_negatives, importance, mixing, packing, repetition
 
+TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 VECTORS = "vec_id long, embedding array<double>, label int, row long, score double"
 
 
@@ -178,3 +182,35 @@ def test_far_groups_are_not_visited_and_empty_tables_give_nothing(spark):
     table = spark.createDataFrame([(5, [1.0], 1, 1, 0.5)], VECTORS)
     assert hard_negatives.mine_hard_negatives(table.filter("false"), F.lit(True)).collect() == []
     assert hard_negatives.mine_hard_negatives(table, F.lit(True)).collect() == []
+
+
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="no tokenizer files")
+def test_ids_of_words_whose_last_letter_is_split_in_two():
+    rng = random.Random(6)
+    letters = "aZ0 .,!iİıé́য়়ড়ड़ड़ößẛﬁǅ½"
+    texts = ["হয়,", "पड़.", "VERGİ.", "ré,", *(
+        "".join(rng.choice(letters) for _ in range(rng.randrange(30))) for _ in range(500))]
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    ids, bounds = packing.encode(pa.array(texts), TOKENIZER)
+    for text, a, b in zip(texts, bounds, bounds[1:]):
+        assert ids[a:b].tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1], text
+
+
+def test_columns_that_clash_with_working_names_come_through(spark):
+    docs = spark.createDataFrame([(i, f"text {i % 3}", "a", i * 10, "d", 0.5) for i in range(6)],
+                                 "doc_id long, text string, source string, row long, draw string, "
+                                 "quality_score double")
+    assert {r.row for r in exact_dedup.drop_copies(docs).collect()} == {0, 10, 20}
+    mixed = mixing.mix_documents(docs)
+    assert mixed.columns == docs.columns and all(r.row == 10 * r.doc_id for r in mixed.collect())
+
+
+def test_mix_is_the_same_however_rows_are_stored(spark, tmp_path):
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), F.concat_ws(" ", "id", F.lit("a b"))
+                                   .alias("text"), (F.col("id") % 3).cast("string").alias("source"))
+    orders = []
+    for parts in (2, 5):
+        docs.repartition(parts).write.parquet(f"{tmp_path}/{parts}")
+        for table in (spark.read.parquet(f"{tmp_path}/{parts}"), docs.repartition(parts).union(docs.limit(0))):
+            orders.append([(r.doc_id, r.text) for r in mixing.mix_documents(table).collect()])
+    assert all(order == orders[0] for order in orders)

@@ -40,7 +40,8 @@ class WordTokens:
     """Token ids of distinct words, each encoded once.
 
     The tokenizer must end tokens at white space and drop it, and must start a new token where
-    punctuation follows a letter or digit; closing marks are then looked up apart from their word.
+    punctuation follows a letter or digit; closing marks are then looked up apart from their word,
+    unless its last letter is normalized into a letter and a sign.
     """
 
     def __init__(self, path: str):
@@ -82,10 +83,22 @@ class WordTokens:
             at = pc.index_in(words, value_set=self.words)
         return at.to_numpy()
 
+    def _joins_marks(self, letters: pa.Array) -> pa.Array:
+        """Whether a last letter is normalized into one with a sign behind it.
+
+        Such a sign and the mark after it may form one token.
+        """
+        coded = letters.dictionary_encode()
+        normalizer = self.tokenizer.normalizer
+        joins = [bool(normalizer and letter) and not normalizer.normalize_str(letter)[-1:].isalnum()
+                 for letter in coded.dictionary.to_pylist()]
+        return pa.array(joins, pa.bool_()).take(coded.indices)
+
     def lookup(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in one array, and the number of ids of each."""
         stems = pc.ascii_rtrim(words, MARKS)
-        whole = pc.invert(pc.match_substring_regex(stems, r"[\p{L}\p{N}]$"))
+        whole = pc.or_(pc.invert(pc.match_substring_regex(stems, r"[\p{L}\p{N}]$")),
+                       self._joins_marks(pc.utf8_slice_codeunits(stems, -1)))
         stems = pc.if_else(whole, words, stems)
         marks = pc.replace_substring_regex(pc.if_else(whole, "", words), r"^.*[\p{L}\p{N}]", "")
         at = self._find(pa.concat_arrays([stems, marks])).reshape(2, -1).T.ravel()
