@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +40,26 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """The name, with underscores behind it until no column of the table has it, in any case."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def with_lasting_rows(docs: DataFrame, name: str) -> DataFrame:
+    """Add a column that tells all rows apart and stays the same when the rows are read again.
+
+    Rows that come straight from Parquet files are known by their file and place in it; any others
+    are numbered and stored first.
+    """
+    try:
+        return docs.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias(name))
+    except AnalysisException:
+        return stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered-rows")
+
+
 def map_texts(docs: DataFrame, function: Callable[[list[str]], list], result: str,
               keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Apply `function` to every text, a batch at a time, and put its columns beside the row's own.

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradebook.llm.common import SPACES, stored
+from tradebook.llm.common import SPACES, stored, unused_name
 
 FAN_IN = 16
 #: Two independent fingerprints and the length; runs merge only where all three agree.
@@ -73,6 +73,7 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 
     One row of every text stays, also where rows repeat a doc_id or have none.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "digest-rows")
-    dropped = _marked(rows, F.col("_row")).filter("not kept").select(F.col("row").alias("_row"))
-    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
+    name = unused_name(docs, "row")
+    rows = stored(docs.withColumn(name, F.monotonically_increasing_id()), "digest-rows")
+    dropped = _marked(rows, F.col(name)).filter("not kept").select(F.col("row").alias(name))
+    return rows.join(dropped, name, "left_anti").select(*docs.columns)

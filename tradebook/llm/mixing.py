@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradebook.llm.common import stored, word_count
+from tradebook.llm.common import stored, unused_name, with_lasting_rows, word_count
 
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
@@ -93,12 +93,13 @@ def draw_mix(docs: DataFrame, weights=WEIGHTS, share: float = SHARE,
     """Decide how many words of each document every pass of the mix takes, and where they go.
 
     Returns one row per input row and pass: doc_id, row, source, size, source_size, target, pass,
-    words, shard, place. Sorting a shard by place gives its order. The words of a source add up to
+    words, shard, place. Sorting a shard by place, then row, gives its order. The words of a source add up to
     its rounded target; only the document at the end of a source's draw is taken in part. Where
     a pass takes nothing, words is 0 and shard null. Null and empty texts have size 0 and take no
     part; a null source is a source like any other; repeated rows are drawn one by one; an empty
     table gives an empty result. Equal inputs give equal draws in every run.
-    `row` numbers the input rows; without it they are numbered here.
+    `row` tells the input rows apart; without it they are numbered here. Places are drawn from the
+    doc_id, so they don't depend on how the input is partitioned.
     """
     row = F.monotonically_increasing_id() if row is None else row
     sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
@@ -131,7 +132,7 @@ def draw_mix(docs: DataFrame, weights=WEIGHTS, share: float = SHARE,
                  F.col("position") * F.col("blocks").cast("double") / F.col("quota")).cast("int"))))
     dealt = _deal_blocks(targets, shards, blocks_per_shard, seed)
     return (drawn.join(dealt, ["source_no", "block"], "left")
-            .withColumn("place", F.xxhash64(F.lit(seed), "shard", "row", "pass"))
+            .withColumn("place", F.xxhash64(F.lit(seed), "shard", "doc_id", "pass"))
             .select("doc_id", "row", "source", "size", "source_size", "target", "pass", "words",
                     "shard", "place"))
 
@@ -158,13 +159,13 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     doc_id or have none.
     Options are those of `draw_mix`.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "mix-rows")
-    draws = (draw_mix(rows, row=F.col("_row"), **options).filter("words > 0")
-             .select(F.col("row").alias("_row"), F.col("words").alias("_words"),
-                     (F.col("words") < F.col("size")).alias("_cut"),
-                     F.col("shard").alias("_shard"), F.col("place").alias("_place")))
-    text = F.when(F.col("_cut"), first_words(F.col("text"), F.col("_words"))).otherwise(
+    row, draw = unused_name(docs, "row"), unused_name(docs, "draw")
+    rows = with_lasting_rows(docs, row)
+    draws = stored(draw_mix(rows, row=F.col(row), **options).filter("words > 0").select(
+        F.col("row").alias(row), F.struct("shard", "place", "row", "words", (
+            F.col("words") < F.col("size")).alias("cut")).alias(draw)), "mix-draws")
+    text = F.when(F.col(f"{draw}.cut"), first_words(F.col("text"), F.col(f"{draw}.words"))).otherwise(
         F.col("text"))
-    return (rows.join(draws, "_row").withColumn("text", text)
-            .repartitionByRange("_shard", "_place").sortWithinPartitions("_shard", "_place")
+    return (rows.join(draws, row).withColumn("text", text)
+            .repartitionByRange(f"{draw}.shard", f"{draw}.place").sortWithinPartitions(draw)
             .select(*docs.columns))

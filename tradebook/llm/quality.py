@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradebook.llm.common import labelled_sample, map_texts
+from tradebook.llm.common import labelled_sample, map_texts, unused_name
 
 #: Labelled rows per class to train on; the driver holds no more texts than twice this number.
 TRAINING_ROWS = 4000
@@ -149,5 +149,6 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn: Column) -> DataFram
 
 def keep_good(docs: DataFrame, labels: DataFrame, learn: Column, least: float) -> DataFrame:
     """The documents that score at least `least`, columns unchanged; scores as in score_quality."""
-    scored = _scored(docs, labels, learn, "_quality_score", docs.columns)
-    return scored.filter(F.col("_quality_score") >= least).drop("_quality_score")
+    name = unused_name(docs, "quality_score")
+    scored = _scored(docs, labels, learn, name, docs.columns)
+    return scored.filter(F.col(name) >= least).drop(name)
