@@ -235,8 +235,7 @@ def links_between_parts(texts: DataFrame) -> DataFrame:
 
 def similar_links(sketched: DataFrame, docs: DataFrame) -> DataFrame:
     """Links (a, b) between similar documents, enough to connect every group found."""
-    keyed = sketched.select("doc_id", "words", "sketches", F.posexplode("sketches").alias(
-        "band", "key")).withColumn("depth", F.lit(0))
+    keyed = sketched.select("doc_id", F.posexplode("sketches").alias("band", "key"))
     # Sizes and leaders are stored, so that joins with them shuffle on their own and a crowded
     # bucket can be split.
     sizes = stored(keyed.groupBy("band", "key").agg(F.count(F.lit(1)).alias("members"))
@@ -244,8 +243,11 @@ def similar_links(sketched: DataFrame, docs: DataFrame) -> DataFrame:
     crowded = keyed.join(sizes, ["band", "key"])
     # The document that meets the most others is the likeliest origin of a group of edited copies.
     weight = crowded.groupBy("doc_id").agg(F.sum("members").alias("weight"))
-    buckets = stored(crowded.drop("members").join(weight, "doc_id"), "near-buckets")
-    texts = stored(_shingled(docs.join(weight.select("doc_id"), "doc_id", "left_semi")),
+    # Sketches are kept once per document; the rows of the buckets only name it.
+    crowd = stored(sketched.join(weight, "doc_id").select("doc_id", "weight", "sketches"),
+                   "near-crowd")
+    buckets = stored(crowded.drop("members").join(crowd.drop("sketches"), "doc_id"), "near-buckets")
+    texts = stored(_shingled(docs.join(crowd.select("doc_id"), "doc_id", "left_semi")),
                    "near-texts")
     # Members of a bucket with the same side are known to belong together.
     buckets = buckets.withColumn("side", F.col("doc_id"))
@@ -261,8 +263,10 @@ def similar_links(sketched: DataFrame, docs: DataFrame) -> DataFrame:
                            "near-followers")
         if followers.isEmpty():
             break
-        found = stored(_matching(followers.filter("side != leading").select("doc_id", "leader")
-                                 .distinct(), texts), "near-links")
+        # Stored, so that the few pairs can go to the texts instead of the texts to the pairs.
+        pairs = stored(followers.filter("side != leading").select("doc_id", "leader").distinct(),
+                       "near-pairs")
+        found = stored(_matching(pairs, texts), "near-links")
         new = found.selectExpr("doc_id a", "leader b")
         links = new if links is None else links.unionAll(new)
         depth += 1
@@ -279,7 +283,8 @@ def similar_links(sketched: DataFrame, docs: DataFrame) -> DataFrame:
                 .filter("least < most").select("band", "key"), "near-mixed")
             apart = stored(buckets.join(mixed, ["band", "key"]).select("doc_id").distinct(),
                            "near-apart")
-        buckets = buckets.withColumn("key", finer)
+        buckets = (buckets.join(crowd.select("doc_id", "sketches"), "doc_id")
+                   .withColumn("key", finer).drop("sketches"))
     if links is None:
         return followers.selectExpr("doc_id a", "leader b")
     if apart.isEmpty():
@@ -304,7 +309,7 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
                   "near-firsts")
     firsts = sketched.join(same, ["whole", "words"]).filter("doc_id = first").dropDuplicates(
         ["doc_id"])
-    links = similar_links(firsts.select("doc_id", "words", "sketches"), docs)
+    links = similar_links(firsts.select("doc_id", "sketches"), docs)
     roots = components(links).select(F.col("node").alias("first"), "root")
     groups = (sketched.select("doc_id", "whole", "words").join(same, ["whole", "words"])
               .join(roots, "first", "left")
