@@ -155,14 +155,15 @@ def test_folder_paths_are_relative_and_decoded(spark, workdir):
 def test_each_leg_of_a_roll_links_to_its_counterpart(spark):
     moment = dt.datetime(2024, 1, 2)
     rows = [("f", n, "x", moment, "ABC", action, None, "Trade", "Equity Option", "ABC",
-             dt.date(2024, month, 1), strike, "PUT")
+             dt.date(2024, month, 1), strike, "PUT", 1)
             for n, (action, month, strike) in enumerate(
                 [("BUY_TO_CLOSE", 2, 10.0), ("SELL_TO_CLOSE", 2, 20.0),
                  ("SELL_TO_OPEN", 3, 11.0), ("BUY_TO_OPEN", 3, 21.0)])]
     linked = {r.line_no: r for r in link_unreviewed_trades(spark.createDataFrame(
         rows, "source_file string, line_no int, AccountID string, Date timestamp_ntz, "
               "Symbol string, Action string, status string, Type string, InstrumentType string, "
-              "UnderlyingSymbol string, ExpirationDate date, StrikePrice double, CallPut string"
+              "UnderlyingSymbol string, ExpirationDate date, StrikePrice double, CallPut string, "
+              "Quantity int"
     )).collect()}
     for close, opening in ((0, 2), (1, 3)):
         assert linked[opening].rolled_from == linked[close].group_id

@@ -30,7 +30,7 @@ from tradebook.functions import (
 from tradebook.functions.parse import wall_clock
 from tradebook.ledger import Ledger
 from tradebook.operators import annotations as ann
-from tradebook.operators import audits, holdings
+from tradebook.operators import audits, holdings, positions
 from tradebook.operators import journal as jr
 from tradebook.operators import reports as rp
 from tradebook.operators.dedupe import RAW_KEY, TYPED_KEY, identical_fills, key_not_stored
@@ -52,6 +52,10 @@ AS_OF = dt.datetime(2025, 9, 1)
 SECOND_BATCH_FROM = dt.datetime(2024, 7, 1)
 EXPIRY_WEEK_OF = dt.date(2024, 6, 14)
 HOLDINGS_UNTIL = dt.date(2024, 12, 31)
+POSITIONS_ON = dt.date(2024, 6, 14)
+#: Exports of accounts with whole option positions, kept beside the others.
+POSITION_TABLES = {"export_lines": "position_lines", "export_files": "position_files",
+                   "journal_edits": "position_edits"}
 
 
 # ---------------------------------------------------------------------------------------------
@@ -594,6 +598,19 @@ def month_end_share_holdings(spark: SparkSession, data_dir: str, until: dt.date
     return holdings.month_end_share_holdings(transactions(t), t.daily_bars, until)
 
 
+def open_option_positions(spark: SparkSession, data_dir: str, day: dt.date = POSITIONS_ON
+                          ) -> DataFrame:
+    """The option contracts each account still holds at the end of a day."""
+    t = InputTables(spark, data_dir, POSITION_TABLES)
+    return positions.open_option_positions(transactions(t), day)
+
+
+def strategy_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each tagged strategy has paid off over its finished trades."""
+    return positions.strategy_results(
+        annotated_transactions(InputTables(spark, data_dir, POSITION_TABLES)))
+
+
 def price_coverage_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     t = InputTables(spark, data_dir)
     txns = transactions(t)

@@ -27,17 +27,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class InputTables:
-    """The raw inputs of one data folder, read lazily by name."""
+    """The raw inputs of one data folder, read lazily by name.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    `stored_as` names the tables to read in place of the usual ones, for a second set of exports.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, stored_as: dict[str, str] | None = None):
         self.spark = spark
         self.folder = folder
+        self.stored_as = stored_as or {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name == "export_lines":
             # A lines table may be stored in a few large pieces. Hashing on a key that is unique
             # per row spreads the parsing evenly, even when one file holds most lines.
-            return read_table(self.spark, self.folder, name).repartition("file_path", "line_no")
+            return self._read(name).repartition("file_path", "line_no")
         if name in INPUT_SCHEMAS:
-            return read_table(self.spark, self.folder, name)
+            return self._read(name)
         raise AttributeError(name)
+
+    def _read(self, name: str) -> DataFrame:
+        path = table_path(self.folder, self.stored_as.get(name, name))
+        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
