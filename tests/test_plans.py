@@ -1,10 +1,12 @@
 """Plan shape: no Python UDFs or Cartesian products, and pruned history scans."""
 
 import datetime as dt
+import re
 
 from helpers import AS_OF, EXPORT, FILE_A, make_inputs
 from tradebook.ledger import Ledger
 from tradebook.operators.dedupe import TYPED_KEY, unseen_rows
+from tradebook.operators.staging import normalize_transactions, valid_records
 from tradebook.plans import importer
 
 
@@ -32,3 +34,22 @@ def test_history_scan_is_pruned_by_month(spark, workdir):
     plan = _plan(unseen_rows(typed, stored, TYPED_KEY))
     assert "PartitionFilters: [isnotnull(trade_month" in plan
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_a_line_is_parsed_once_when_only_valid_records_are_read(spark):
+    lines, files = make_inputs(spark, [(FILE_A, dt.datetime(2020, 8, 20), EXPORT)])
+    validated = importer.validated_records(lines, files, AS_OF)
+    typed = normalize_transactions(valid_records(validated))
+    assert _plan(typed).count("regexp_extract_all") == 1
+    assert typed.count() == len(EXPORT)
+
+
+def test_typed_fields_stay_short_enough_to_be_compiled(spark):
+    """The JVM only interprets methods of more than 8000 bytes of code."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")  # Else there is no code before the run.
+    lines, files = make_inputs(session, [(FILE_A, dt.datetime(2020, 8, 20), EXPORT)])
+    typed = normalize_transactions(importer.validated_records(lines, files, AS_OF))
+    code = spark._jvm.PythonSQLUtils.explainString(typed._jdf.queryExecution(), "codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) < 8000
