@@ -3,7 +3,10 @@
 import datetime as dt
 import re
 
+import pytest
+
 from helpers import AS_OF, EXPORT, FILE_A, make_inputs
+from tradebook import jobs
 from tradebook.ledger import Ledger
 from tradebook.operators.dedupe import TYPED_KEY, unseen_rows
 from tradebook.operators.staging import normalize_transactions, valid_records
@@ -53,3 +56,13 @@ def test_typed_fields_stay_short_enough_to_be_compiled(spark):
     code = spark._jvm.PythonSQLUtils.explainString(typed._jdf.queryExecution(), "codegen")
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
     assert sizes and max(sizes) < 8000
+
+
+@pytest.mark.parametrize("job, scans", [
+    (jobs.identical_fills_job, 1),
+])
+def test_reports_on_valid_records_parse_a_line_once_per_scan(spark, workdir, job, scans):
+    lines, files = make_inputs(spark, [(FILE_A, dt.datetime(2020, 8, 20), EXPORT)])
+    lines.write.parquet(f"{workdir}/export_lines.parquet")
+    files.write.parquet(f"{workdir}/export_files.parquet")
+    assert _plan(job(spark, workdir)).count("regexp_extract_all") == scans
