@@ -62,6 +62,7 @@ def test_typed_fields_stay_short_enough_to_be_compiled(spark):
     (jobs.identical_fills_job, 1),
     (jobs.new_raw_rows, 2),
     (jobs.rejects_by_file_and_reason, 1),
+    (jobs.new_transactions, 2),
 ])
 def test_reports_on_valid_records_parse_a_line_once_per_scan(spark, workdir, job, scans):
     lines, files = make_inputs(spark, [(FILE_A, dt.datetime(2020, 8, 20), EXPORT)])
