@@ -198,3 +198,44 @@ def test_latest_edits_counts(spark):
         "new_value string")
     row = ann.latest_edits(edits).first()
     assert (row["field"], row["new_value"], row["edit_id"], row["edits"]) == ("status", "B", 2, 3)
+
+
+def test_first_import_writes_its_prices_once(spark, workdir, monkeypatch):
+    lines, files = make_inputs(spark, [(FILE_A, T0, EXPORT)])
+    bars = spark.createDataFrame(
+        [("ABC", dt.date(2020, 8, 18), 51.0, 49.0, 50.004, 1234.5),
+         ("BIG", dt.date(2020, 8, 19), 2.0, 1.0, float("nan"), 1.0),
+         ("/FUT", dt.date(2020, 8, 19), 2.0, 1.0, 1.5, 1.0)],
+        "symbol string, bar_date date, high double, low double, close double, volume double")
+    led = _ledger(spark, workdir)
+    monkeypatch.setattr(led, "replace_partitions", lambda *args: 1 / 0)
+    counts = importer.import_exports(led, lines, files, AS_OF, bars=bars)
+    assert counts["priced"] == 2 and counts["seeded"] == 6
+    priced = led.table("annotations").filter("symClose IS NOT NULL").orderBy("line_no").collect()
+    assert [(r["line_no"], r["symClose"], r["symVol"]) for r in priced] == [
+        (2, Decimal("50.00"), Decimal(1234)), (3, Decimal("50.00"), Decimal(1234))]
+    ids = led.table("transactions").select("id").exceptAll(led.table("annotations").select("convertID"))
+    assert ids.isEmpty()
+
+
+def test_staged_marks_agree_with_the_first_file_rule(spark):
+    """Copies with a quoted date, another spelling of an amount, and a rejected twin."""
+    fill = EXPORT[0]
+    quoted = '"' + fill.replace(",", '",', 1)
+    respelled = fill.replace("125.00,1,", "125.0,1,")
+    broken = fill + ",one field too many"
+    paths = [FILE_A.replace("inbox", f"inbox/{i}") for i in range(4)]
+    lines, files = make_inputs(spark, [
+        (paths[0], T0, [broken, "", "no record"]), (paths[1], T0, [respelled, respelled]),
+        (paths[2], T0, [fill, quoted]), (paths[3], T0, [quoted, *EXPORT])])
+    staged = importer.staged_records(lines, files, AS_OF)
+    # The lines are shuffled once; both rules work on what then lies together.
+    assert staged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(_month") == 1
+    place = ["source_file", "line_no"]
+    valid = importer.valid_records(staged).drop("occurrence", "first_text")
+    texts = importer.first_file_rows(valid, ["raw_id"]).select(*place)
+    keys = importer.first_file_rows(valid, ["key_id"]).select(*place, "occurrence")
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    assert rows(staged.filter("first_text").select(*place)) == rows(texts)
+    assert rows(staged.filter("occurrence IS NOT NULL").select(*place, "occurrence")) == rows(keys)
+    assert rows(keys)[:2] == [(paths[1], 2, 1), (paths[1], 3, 2)]

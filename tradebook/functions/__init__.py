@@ -19,6 +19,7 @@ from tradebook.functions.text import (
     base_name,
     csv_field_value,
     csv_raw_fields,
+    csv_values,
     glob_to_regex,
     matches_glob,
     period_from,
@@ -27,7 +28,7 @@ from tradebook.functions.text import (
 
 __all__ = [
     "account_from_filename", "annotation_id", "base_name", "csv_field_value", "csv_raw_fields",
-    "days_past_expiry", "glob_to_regex", "key_id", "key_text", "matches_glob", "parse_amount", "parse_bool",
+    "csv_values", "days_past_expiry", "glob_to_regex", "key_id", "key_text", "matches_glob", "parse_amount", "parse_bool",
     "parse_expiration", "parse_quantity", "parse_strike", "parse_trade_time", "period_from",
     "period_to", "root_symbol", "round_price", "strip_space", "transaction_id", "truncate_volume",
 ]
