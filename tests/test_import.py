@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from helpers import AS_OF, EXPORT, FILE_A, make_inputs
 from tradebook.ledger import Ledger
 from tradebook.operators import annotations as ann
+from tradebook.operators.staging import GATHERED_BY, gather_records
 from tradebook.plans import importer
 
 T0 = dt.datetime(2020, 8, 20, 13)
@@ -239,3 +240,15 @@ def test_staged_marks_agree_with_the_first_file_rule(spark):
     assert rows(staged.filter("first_text").select(*place)) == rows(texts)
     assert rows(staged.filter("occurrence IS NOT NULL").select(*place, "occurrence")) == rows(keys)
     assert rows(keys)[:2] == [(paths[1], 2, 1), (paths[1], 3, 2)]
+
+
+def test_a_quoted_trade_time_meets_the_same_time_without_quotes(spark):
+    """Made-up lines: one trade, its time quoted in one file and plain in the other."""
+    rest = ",Trade,BUY,ZZZ,Equity,Bought 1 ZZZ,-1.00,1,-1.00,0.00,0.00,,,,,"
+    lines = spark.createDataFrame(
+        [("a_x1_2020-01-01_2020-01-31.csv", 2, '"2020-01-02T10:00:00-0500"' + rest),
+         ("b_x1_2020-01-01_2020-01-31.csv", 2, "2020-01-02T10:00:00-0500" + rest),
+         ("b_x1_2020-01-01_2020-01-31.csv", 3, "short" + rest)], "file_path string, line_no int, line string")
+    rows = gather_records(lines).select(*GATHERED_BY).collect()
+    assert len({tuple(row) for row in rows if row[0] == "2020-01"}) == 1
+    assert [row[0] for row in rows].count(None) == 1

@@ -47,14 +47,27 @@ def test_a_line_is_parsed_once_when_only_valid_records_are_read(spark):
     assert typed.count() == len(EXPORT)
 
 
+def _code_sizes(session, df):
+    """The longest method of every generated class, in bytes of code."""
+    code = session._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "codegen")
+    return [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+
+
 def test_typed_fields_stay_short_enough_to_be_compiled(spark):
     """The JVM only interprets methods of more than 8000 bytes of code."""
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")  # Else there is no code before the run.
     lines, files = make_inputs(session, [(FILE_A, dt.datetime(2020, 8, 20), EXPORT)])
     typed = normalize_transactions(importer.validated_records(lines, files, AS_OF))
-    code = spark._jvm.PythonSQLUtils.explainString(typed._jdf.queryExecution(), "codegen")
-    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    sizes = _code_sizes(spark, typed)
+    assert sizes and max(sizes) < 8000
+
+
+def test_every_step_of_staging_an_import_is_compiled(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")  # Else there is no code before the run.
+    lines, files = make_inputs(session, [(FILE_A, dt.datetime(2020, 8, 20), EXPORT)])
+    sizes = _code_sizes(spark, importer.staged_records(lines, files, AS_OF))
     assert sizes and max(sizes) < 8000
 
 
